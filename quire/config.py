@@ -24,6 +24,9 @@ class Settings:
     excluded_territories: tuple[str, ...] = ("USGB", "GBUS")
     # Launch milestones: name and age in days.
     milestones: tuple[tuple[str, int], ...] = (("30d", 30), ("90d", 90), ("12m", 365))
+    # Milestones measured from the daily feeds, and the one from the monthly report.
+    daily_milestones: tuple[str, ...] = ("30d", "90d")
+    yearly_milestone: str = "12m"
     # Monthly payout plans that count as unit sales, and the page-read plan.
     unit_plans: tuple[str, ...] = ("Standard", "Pre Order")
     kenp_plan: str = "Kindle Edition Normalized Pages (KENP)"
