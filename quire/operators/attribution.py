@@ -196,16 +196,12 @@ def _channel(sales: DataFrame, channel: str, key: str, units: str, revenue: str,
     )
 
 
-# Order that decides which ad set is credited with a day's sales.
-CREDIT_ORDER = [
-    F.col("adset_name").asc_nulls_last(),
-    F.col("edition_id").asc_nulls_last(),
-    F.col("targeting_type").asc_nulls_last(),
-    F.col("targeting").asc_nulls_last(),
-    F.col("age_range").asc_nulls_last(),
-    F.col("raw_edition_id").asc_nulls_last(),
-    F.col("title").asc_nulls_last(),
-]
+# Columns, in order, that decide which ad set is credited with a day's sales (nulls last).
+CREDIT_ORDER = ["adset_name", "edition_id", "targeting_type", "targeting", "age_range", "raw_edition_id", "title"]
+
+
+def credit_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in CREDIT_ORDER]
 
 
 def attach_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:
@@ -230,8 +226,8 @@ def credit_sales_once(joined: DataFrame) -> DataFrame:
     Ebook and page reads share the (ASIN, day, territory) credit; paperbacks use
     (ISBN, day, territory). No row is dropped, so spend is conserved.
     """
-    w_a = Window.partitionBy("asin", "date_start", "territory").orderBy(*CREDIT_ORDER)
-    w_p = Window.partitionBy("paperback_isbn", "date_start", "territory").orderBy(*CREDIT_ORDER)
+    w_a = Window.partitionBy("asin", "date_start", "territory").orderBy(*credit_order())
+    w_p = Window.partitionBy("paperback_isbn", "date_start", "territory").orderBy(*credit_order())
     first_a = F.row_number().over(w_a) == 1
     first_p = F.row_number().over(w_p) == 1
 
@@ -280,3 +276,93 @@ def build_ad_sales(
     sales = daily_channel_sales(ebook, kenp, paperback, identifiers, start, end, settings)
     ads = enrich_ads(adsets, identifiers)
     return conform_fact(credit_sales_once(attach_sales(ads, sales)))
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
+
+ADSET_DAILY_SQL = """
+SELECT adset_name, edition_id AS raw_edition_id, territory, targeting_type, targeting, age_range,
+       CAST(date_start AS DATE) AS date_start,
+       CAST(SUM(spend) AS DECIMAL(18,6)) AS spend, CAST(SUM(clicks) AS BIGINT) AS clicks,
+       AVG(cpc) AS cpc, AVG(ctr) AS ctr, CAST(SUM(impressions) AS BIGINT) AS impressions
+FROM ad_rows
+WHERE territory IS NOT NULL AND territory NOT IN ('USGB', 'GBUS')
+GROUP BY adset_name, edition_id, territory, targeting_type, targeting, age_range, CAST(date_start AS DATE)
+"""
+
+_WANTED_AND_TITLES = """
+wanted AS (
+  SELECT DISTINCT CAST(d AS BIGINT) AS edition_id
+  FROM (SELECT TRY_CAST(replace(edition_id, ',', '') AS DECIMAL(38,6)) AS d FROM ad_rows)
+  WHERE d IS NOT NULL AND d = floor(d)
+), titles AS (
+  SELECT title, MIN(CASE WHEN "format" = 'Ebook' THEN asin END) AS asin,
+         MIN(CASE WHEN "format" = 'POD' THEN isbn END) AS paperback_isbn
+  FROM editions WHERE title IS NOT NULL GROUP BY title
+)"""
+
+RESOLVE_IDENTIFIERS_SQL = f"""
+WITH {_WANTED_AND_TITLES}, ids AS (
+  SELECT edition_id, title, MIN(genre) AS genre, MIN(subgenre) AS subgenre, MIN(route_channel) AS route_channel
+  FROM editions WHERE edition_id IN (SELECT edition_id FROM wanted) GROUP BY edition_id, title
+)
+SELECT i.edition_id, i.title, t.asin, t.paperback_isbn, i.genre, i.subgenre, i.route_channel
+FROM ids i LEFT JOIN titles t ON i.title = t.title
+"""
+
+_CREDIT_ORDER_SQL = (
+    "adset_name NULLS LAST, edition_id NULLS LAST, targeting_type NULLS LAST, targeting NULLS LAST, "
+    "age_range NULLS LAST, raw_edition_id NULLS LAST, title NULLS LAST"
+)
+
+BACKFILL_AD_SALES_SQL = f"""
+WITH {_WANTED_AND_TITLES}, ads AS (
+  SELECT adset_name, edition_id AS raw_edition_id, territory, targeting_type, targeting, age_range,
+         CAST(date_start AS DATE) AS date_start,
+         CAST(SUM(spend) AS DECIMAL(18,6)) AS spend, CAST(SUM(clicks) AS BIGINT) AS clicks,
+         AVG(cpc) AS cpc, AVG(ctr) AS ctr, CAST(SUM(impressions) AS BIGINT) AS impressions
+  FROM ad_rows WHERE territory IS NOT NULL AND territory NOT IN ('USGB', 'GBUS')
+  GROUP BY adset_name, edition_id, territory, targeting_type, targeting, age_range, CAST(date_start AS DATE)
+), parsed AS (
+  SELECT *, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS edition_id
+  FROM (SELECT *, TRY_CAST(replace(raw_edition_id, ',', '') AS DECIMAL(38,6)) AS d FROM ads)
+), ident AS (
+  SELECT i.*, t.asin, t.paperback_isbn FROM (
+    SELECT edition_id, title, MIN(genre) AS genre, MIN(subgenre) AS subgenre FROM editions
+    WHERE edition_id IN (SELECT edition_id FROM parsed) GROUP BY edition_id, title
+  ) i LEFT JOIN titles t ON i.title = t.title
+), sales AS (
+  SELECT 'ebook' AS ch, asin AS product, royalty_date AS d, marketplace, net_units_sold AS u, royalty_gbp AS r FROM ebook_daily
+  UNION ALL SELECT 'kenp', asin, read_date, marketplace, kenp, royalty_gbp FROM kenp_daily
+  UNION ALL SELECT 'paperback', CAST(isbn AS VARCHAR), royalty_date, marketplace, net_units_sold, royalty_gbp FROM paperback_daily
+), agg AS (
+  SELECT ch, product, d, CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS terr, SUM(u) AS u, SUM(r) AS r
+  FROM sales GROUP BY ALL
+), j AS (
+  SELECT p.edition_id, p.territory, p.targeting_type, p.targeting, p.age_range, p.date_start, p.spend, p.clicks,
+         p.cpc, p.ctr, p.impressions, p.adset_name, p.raw_edition_id,
+         i.title, i.asin, i.paperback_isbn, i.genre, i.subgenre,
+         e.u AS eu, e.r AS er, k.u AS ku, k.r AS kr, b.u AS bu, b.r AS br,
+         (e.ch IS NOT NULL OR k.ch IS NOT NULL OR b.ch IS NOT NULL) AS hit
+  FROM parsed p LEFT JOIN ident i ON p.edition_id = i.edition_id
+  LEFT JOIN agg e ON e.ch = 'ebook' AND e.product = i.asin AND e.d = p.date_start AND e.terr = p.territory
+  LEFT JOIN agg k ON k.ch = 'kenp' AND k.product = i.asin AND k.d = p.date_start AND k.terr = p.territory
+  LEFT JOIN agg b ON b.ch = 'paperback' AND b.product = i.paperback_isbn AND b.d = p.date_start AND b.terr = p.territory
+), ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY asin, date_start, territory ORDER BY {_CREDIT_ORDER_SQL}) AS ra,
+    row_number() OVER (PARTITION BY paperback_isbn, date_start, territory ORDER BY {_CREDIT_ORDER_SQL}) AS rp
+  FROM j
+)
+SELECT edition_id, territory, targeting_type, targeting, age_range, date_start,
+  CASE WHEN hit THEN date_start END AS sale_date, spend, clicks, cpc, ctr, impressions,
+  COALESCE(asin, '') AS asin, adset_name, COALESCE(title, '') AS title, COALESCE(paperback_isbn, '') AS paperback_isbn,
+  CAST(CASE WHEN ra = 1 THEN COALESCE(eu, 0) ELSE 0 END AS BIGINT) AS ebook_units,
+  CAST(CASE WHEN rp = 1 THEN COALESCE(bu, 0) ELSE 0 END AS BIGINT) AS paperback_units,
+  CAST(CASE WHEN ra = 1 THEN COALESCE(ku, 0) ELSE 0 END AS BIGINT) AS kenp,
+  CAST(CASE WHEN ra = 1 THEN COALESCE(er, 0) ELSE 0 END AS DECIMAL(18,6)) AS ebook_revenue,
+  CAST(CASE WHEN rp = 1 THEN COALESCE(br, 0) ELSE 0 END AS DECIMAL(18,6)) AS paperback_revenue,
+  genre, subgenre,
+  CAST(CASE WHEN ra = 1 THEN COALESCE(kr, 0) ELSE 0 END AS DECIMAL(18,6)) AS kenp_revenue
+FROM ranked
+"""

@@ -391,3 +391,50 @@ def scorecards(wide: DataFrame, pct_wide: DataFrame, score: DataFrame, highlight
     )
     j = renamed.join(pct_wide, keys, "inner").join(score, keys, "inner").join(highlights, keys, "inner")
     return j.select(*SCORECARD_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named like the raw tables, report date 2025-01-01) used by the tests.
+
+LAUNCH_SALES_SQL = """
+WITH titles AS (
+  SELECT title, MIN(CASE WHEN "format" = 'Ebook' THEN asin END) AS asin,
+         MIN(CASE WHEN "format" = 'POD' THEN isbn END) AS isbn
+  FROM editions WHERE title IS NOT NULL GROUP BY title
+), cohort AS (
+  SELECT DISTINCT m.milestone, m.days, e.edition_id, e.pub_date, t.asin, t.isbn
+  FROM editions e
+  CROSS JOIN (VALUES ('30d', 30), ('90d', 90)) AS m(milestone, days)
+  LEFT JOIN titles t ON e.title = t.title
+  WHERE e."format" = 'Ebook' AND e.pub_date IS NOT NULL AND DATE '2025-01-01' - e.pub_date >= m.days
+), eb AS (
+  SELECT c.milestone, c.edition_id, CASE WHEN s.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+         SUM(COALESCE(s.net_units_sold, 0)) AS units, SUM(COALESCE(s.royalty_gbp, 0)) AS revenue
+  FROM cohort c JOIN ebook_daily s ON s.asin = c.asin AND s.royalty_date BETWEEN c.pub_date AND c.pub_date + (c.days - 1)
+  GROUP BY ALL
+), pb AS (
+  SELECT c.milestone, c.edition_id, CASE WHEN s.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+         SUM(COALESCE(s.net_units_sold, 0)) AS units, SUM(COALESCE(s.royalty_gbp, 0)) AS revenue
+  FROM cohort c JOIN paperback_daily s
+    ON CAST(s.isbn AS VARCHAR) = c.isbn AND s.royalty_date BETWEEN c.pub_date AND c.pub_date + (c.days - 1)
+  GROUP BY ALL
+)
+SELECT eb.milestone, eb.edition_id, eb.territory,
+       CAST(eb.units + COALESCE(pb.units, 0) AS BIGINT) AS units,
+       CAST(eb.revenue + COALESCE(pb.revenue, 0) AS DECIMAL(18,6)) AS revenue
+FROM eb LEFT JOIN pb USING (milestone, edition_id, territory)
+"""
+
+FIRST_YEAR_SALES_SQL = """
+WITH books AS (
+  SELECT DISTINCT edition_id, title, author, pub_date, genre, subgenre FROM editions
+  WHERE "format" = 'Ebook' AND pub_date IS NOT NULL AND DATE '2025-01-01' - pub_date >= 365
+)
+SELECT '12m' AS milestone, b.edition_id, CASE WHEN m.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+  CAST(SUM(CASE WHEN m.payout_plan IN ('Standard', 'Pre Order') THEN COALESCE(m.net_units_sold, 0) ELSE 0 END) AS BIGINT) AS units,
+  CAST(SUM(COALESCE(m.gbp_revenue, 0)) AS DECIMAL(18,6)) AS revenue,
+  SUM(CASE WHEN m.payout_plan = 'Kindle Edition Normalized Pages (KENP)' THEN COALESCE(m.ku_books_read, 0) ELSE 0 END) AS kenp
+FROM books b JOIN monthly_royalties m ON m.edition_id = b.edition_id
+  AND m.sale_month >= CAST(date_trunc('month', b.pub_date) AS DATE)
+  AND m.sale_month <= CAST(date_trunc('month', b.pub_date) + INTERVAL 11 MONTH AS DATE)
+GROUP BY ALL
+"""

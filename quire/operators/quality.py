@@ -197,3 +197,35 @@ def late_sales_restatement(fact: DataFrame, ebook: DataFrame, kenp: DataFrame, p
         total(PAPERBACK).alias("paperback_units_delta"),
         F.sum(F.coalesce(F.col("royalty"), F.lit(0))).cast("decimal(18,6)").alias("revenue_delta"),
     )
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
+
+SALES_FEED_AUDIT_SQL = """
+WITH f AS (
+  SELECT 'ebook' AS feed, asin AS product, royalty_date AS sale_date, marketplace, net_units_sold AS units,
+         royalty_gbp AS royalty, loaded_at FROM ebook_daily
+  UNION ALL SELECT 'kenp', asin, read_date, marketplace, kenp, royalty_gbp, loaded_at FROM kenp_daily
+  UNION ALL SELECT 'paperback', CAST(isbn AS VARCHAR), royalty_date, marketplace, net_units_sold, royalty_gbp, loaded_at
+  FROM paperback_daily
+), common AS (
+  SELECT feed, marketplace FROM (
+    SELECT feed, marketplace, COUNT(*) AS n, SUM(COUNT(*)) OVER (PARTITION BY feed) AS t FROM f GROUP BY feed, marketplace
+  ) WHERE marketplace IS NOT NULL AND n * 100 >= t
+), known AS (
+  SELECT 'ebook' AS feed, asin AS product FROM editions WHERE asin IS NOT NULL
+  UNION SELECT 'kenp', asin FROM editions WHERE asin IS NOT NULL
+  UNION SELECT 'paperback', isbn FROM editions WHERE isbn IS NOT NULL
+), d AS (SELECT feed, sale_date, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM f) GROUP BY ALL)
+SELECT f.feed, f.sale_date, COUNT(*) AS rows, COUNT(*) - MAX(d.distinct_rows) AS repeats,
+  COUNT(*) FILTER (WHERE f.units < 0) AS refunds,
+  COUNT(*) FILTER (WHERE f.royalty = 0) AS free,
+  COUNT(*) FILTER (WHERE k.product IS NULL) AS unknown_product,
+  COUNT(*) FILTER (WHERE f.loaded_at >= CAST(f.sale_date + 2 AS TIMESTAMP)) AS late,
+  COUNT(*) FILTER (WHERE c.marketplace IS NULL) AS odd_marketplace
+FROM f
+LEFT JOIN known k ON k.feed = f.feed AND k.product = f.product
+LEFT JOIN common c ON c.feed = f.feed AND c.marketplace = f.marketplace
+JOIN d ON d.feed = f.feed AND d.sale_date = f.sale_date
+GROUP BY f.feed, f.sale_date
+"""

@@ -148,3 +148,15 @@ def delivery_manifest(index: DataFrame, routes: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "skipped").alias("skipped_count"),
     )
     return rows.join(F.broadcast(counts), "report_type", "left")
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
+
+REPORT_ROUTES_SQL = """
+SELECT edition_id, title, regexp_replace(route_channel, '^#', '') AS channel, COALESCE(editor_id, '') AS editor
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY edition_id ORDER BY route_channel DESC NULLS LAST, title DESC NULLS LAST, editor_id DESC NULLS LAST) AS rn
+  FROM editions WHERE route_channel IS NOT NULL AND route_channel <> ''
+) WHERE rn = 1
+"""

@@ -336,3 +336,44 @@ def portfolio_summary(overall: DataFrame, settings: Settings = DEFAULT) -> DataF
 def public(df: DataFrame) -> DataFrame:
     """Drops the internal exact-sum columns."""
     return df.select(*[c for c in df.columns if not c.startswith("_")])
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
+
+SERIES_EDITIONS_SQL = r"""
+SELECT edition_id, title, series, CAST(regexp_extract(series_no, '(\d+)', 1) AS BIGINT) AS book_number,
+       "format", asin, isbn, genre, subgenre, author, pub_date, word_count
+FROM editions
+WHERE "format" IN ('Ebook', 'POD') AND series IS NOT NULL AND series_no IS NOT NULL AND regexp_matches(series_no, '\d')
+"""
+
+BOOK_LIFETIME_SQL = f"""
+WITH se AS ({SERIES_EDITIONS_SQL}),
+ea AS (SELECT DISTINCT asin FROM se WHERE "format" = 'Ebook' AND asin IS NOT NULL),
+pi AS (SELECT DISTINCT isbn FROM se WHERE "format" = 'POD' AND isbn IS NOT NULL),
+m AS (
+  SELECT 'alc_ebook' AS channel, asin AS product, CAST(date_trunc('month', royalty_date) AS DATE) AS sale_month, marketplace,
+         net_units_sold AS u, royalty_gbp AS r
+  FROM ebook_daily WHERE royalty_gbp > 0 AND asin IN (SELECT asin FROM ea)
+  UNION ALL
+  SELECT 'kenp', asin, CAST(date_trunc('month', read_date) AS DATE), marketplace, kenp, royalty_gbp
+  FROM kenp_daily WHERE asin IN (SELECT asin FROM ea)
+  UNION ALL
+  SELECT 'pod', CAST(isbn AS VARCHAR), CAST(date_trunc('month', royalty_date) AS DATE), marketplace, net_units_sold, royalty_gbp
+  FROM paperback_daily WHERE royalty_gbp > 0 AND CAST(isbn AS VARCHAR) IN (SELECT isbn FROM pi)
+), mc AS (SELECT channel, product, sale_month, marketplace, SUM(u) AS units, SUM(r) AS revenue FROM m GROUP BY ALL),
+meta AS (
+  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE asin IS NOT NULL
+  UNION
+  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE isbn IS NOT NULL
+), c AS (
+  SELECT mc.channel, mc.units, mc.revenue, CASE WHEN mc.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+         meta.series, meta.book_number
+  FROM mc JOIN meta ON meta.kind = CASE WHEN mc.channel = 'pod' THEN 'isbn' ELSE 'asin' END AND meta.product = mc.product
+  WHERE meta.title IS NOT NULL AND meta.genre IS NOT NULL AND meta.subgenre IS NOT NULL AND meta.author IS NOT NULL
+)
+SELECT scope, channel, series, book_number, CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM (SELECT 'Total' AS scope, channel, series, book_number, units, revenue FROM c
+      UNION ALL SELECT territory, channel, series, book_number, units, revenue FROM c)
+GROUP BY scope, channel, series, book_number
+"""
