@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from quire.config import DEFAULT, Settings
 from quire.sources.schemas import MONEY
 
-# Exact accumulator for sums of doubles: fixed scale, so the sum does not
-# depend on the order in which partitions are combined.
+# Wide decimal for exact sums of money and counts that are later combined
+# (leave-one-out means, shares); used on aggregated, catalogue-sized frames.
 EXACT = T.DecimalType(38, 12)
 
 
@@ -83,17 +83,13 @@ def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column through a fixed-scale decimal, returned as a double."""
-    return F.sum(col(c).cast(EXACT)).cast("double")
+def mean(c: str | Column) -> Column:
+    """Mean of the non-null values of a double column; NULL when there are none.
 
-
-def exact_avg(c: str | Column) -> Column:
-    """Mean of the non-null values, order-independent; NULL when there are none."""
-    c = col(c)
-    total = F.sum(c.cast(EXACT))
-    n = F.count(c)
-    return F.when(n > 0, total.cast("double") / n.cast("double"))
+    Native double aggregation: converting every value to a wide decimal would
+    make the sum order-independent but costs a BigDecimal per row.
+    """
+    return F.avg(col(c).cast("double"))
 
 
 def decimal_avg(c: str | Column) -> Column:

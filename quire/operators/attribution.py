@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
-from quire.functions.exprs import exact_avg, money, parse_whole_number, territory_of
+from quire.functions.exprs import mean, money, parse_whole_number, territory_of
 from quire.sources.catalog import date_range_filter
 from quire.sources.schemas import AD_SALES
 
@@ -55,8 +55,8 @@ def adset_daily(
         .agg(
             money(F.sum("spend")).alias("spend"),
             F.sum("clicks").alias("clicks"),
-            exact_avg("cpc").alias("cpc"),
-            exact_avg("ctr").alias("ctr"),
+            mean("cpc").alias("cpc"),
+            mean("ctr").alias("ctr"),
             F.sum("impressions").alias("impressions"),
         )
         .select(*ADSET_KEYS[:6], "date_start", "spend", "clicks", "cpc", "ctr", "impressions")
@@ -152,6 +152,36 @@ def _restrict_days(df: DataFrame, column: str, start: dt.date | None, end: dt.da
     return df.where(date_range_filter(df, column, start, end))
 
 
+def product_keys(identifiers: DataFrame) -> DataFrame:
+    """Advertised products as (kind, product): ebook ASINs and paperback ISBN texts."""
+    asins = identifiers.select(F.lit("asin").alias("_kind"), F.col("asin").alias("product"))
+    isbns = identifiers.select(F.lit("isbn").alias("_kind"), F.col("paperback_isbn").alias("product"))
+    return asins.unionByName(isbns).where(F.col("product").isNotNull()).distinct()
+
+
+def advertised_rows(
+    ebook: DataFrame,
+    kenp: DataFrame,
+    paperback: DataFrame,
+    identifiers: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Rows of the three feeds whose product is advertised, with ``_kind`` (asin or isbn).
+
+    One semi-join of the unioned feeds against the advertised key set, so the
+    feeds are filtered before any aggregate shuffles them.
+    """
+    rows = channel_rows(
+        _restrict_days(ebook, "royalty_date", start, end),
+        _restrict_days(kenp, "read_date", start, end),
+        _restrict_days(paperback, "royalty_date", start, end),
+        settings,
+    ).withColumn("_kind", F.when(F.col("channel") == PAPERBACK, F.lit("isbn")).otherwise(F.lit("asin")))
+    return rows.join(product_keys(identifiers), ["_kind", "product"], "left_semi")
+
+
 def daily_channel_sales(
     ebook: DataFrame,
     kenp: DataFrame,
@@ -163,39 +193,37 @@ def daily_channel_sales(
 ) -> DataFrame:
     """Daily units and royalty per channel, product and territory for advertised products.
 
-    Refunds and repeated rows count. The advertised key sets are semi-joined
-    before aggregating, so only their rows are shuffled.
+    Refunds and repeated rows count.
     """
-    asins = identifiers.select(F.col("asin")).where(F.col("asin").isNotNull()).distinct()
-    isbns = identifiers.select(F.col("paperback_isbn").alias("isbn_text")).where(F.col("isbn_text").isNotNull()).distinct()
-    eb = _restrict_days(ebook, "royalty_date", start, end).join(asins, "asin", "left_semi")
-    kn = _restrict_days(kenp, "read_date", start, end).join(asins, "asin", "left_semi")
-    pb = _restrict_days(paperback, "royalty_date", start, end)
-    pb = pb.join(isbns, pb["isbn"].cast("string") == isbns["isbn_text"], "left_semi")
     return (
-        channel_rows(eb, kn, pb, settings)
+        advertised_rows(ebook, kenp, paperback, identifiers, start, end, settings)
         .groupBy("channel", "product", "sale_date", "territory")
         .agg(F.sum("units").alias("units"), money(F.sum("royalty")).alias("royalty"))
     )
 
 
+def daily_sales_by_product(rows: DataFrame) -> DataFrame:
+    """Advertised rows summed per product, day and territory, the three channels side by side."""
+
+    def total(channel: str, c: str) -> Column:
+        return F.sum(F.when(F.col("channel") == channel, F.col(c)))
+
+    return rows.groupBy("_kind", "product", "sale_date", "territory").agg(
+        total(EBOOK, "units").alias("ebook_units"),
+        money(total(EBOOK, "royalty")).alias("ebook_revenue"),
+        total(KENP, "units").alias("kenp"),
+        money(total(KENP, "royalty")).alias("kenp_revenue"),
+        total(PAPERBACK, "units").alias("paperback_units"),
+        money(total(PAPERBACK, "royalty")).alias("paperback_revenue"),
+    )
+
+
 def enrich_ads(adsets: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Adds title, products and genre by parsed edition id; unmatched ads survive."""
     ids = identifiers.select("edition_id", "title", "asin", "paperback_isbn", "genre", "subgenre")
     return adsets.join(ids, "edition_id", "left")
 
 
-def _channel(sales: DataFrame, channel: str, key: str, units: str, revenue: str, hit: str) -> DataFrame:
-    return sales.where(F.col("channel") == channel).select(
-        F.col("product").alias(key),
-        F.col("sale_date").alias("date_start"),
-        "territory",
-        F.col("units").alias(units),
-        F.col("royalty").alias(revenue),
-        F.lit(True).alias(hit),
-    )
-
-
 # Columns, in order, that decide which ad set is credited with a day's sales (nulls last).
 CREDIT_ORDER = ["adset_name", "edition_id", "targeting_type", "targeting", "age_range", "raw_edition_id", "title"]
 
@@ -205,19 +233,36 @@ def credit_order() -> list[Column]:
 
 
 def attach_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:
-    """Left-joins same-day, same-territory sales of the ad's ASIN and ISBN.
+    """Left-joins same-day, same-territory sales of the ad's ASIN and paperback ISBN.
+
+    ``sales`` is ``daily_sales_by_product``. Ebook and page reads match on the
+    ASIN, paperbacks on the ISBN text. Sales with no ad row are left out;
+    missing measures stay NULL until credited.
+    """
+    by_asin = sales.where(F.col("_kind") == "asin").select(
+        F.col("product").alias("asin"), F.col("sale_date").alias("date_start"), "territory",
+        "ebook_units", "ebook_revenue", "kenp", "kenp_revenue", F.lit(True).alias("_a_hit"),
+    )
+    by_isbn = sales.where(F.col("_kind") == "isbn").select(
+        F.col("product").alias("paperback_isbn"), F.col("sale_date").alias("date_start"), "territory",
+        "paperback_units", "paperback_revenue", F.lit(True).alias("_p_hit"),
+    )
+    joined = ads.join(by_asin, ["asin", "date_start", "territory"], "left").join(
+        by_isbn, ["paperback_isbn", "date_start", "territory"], "left"
+    )
+    hit = F.coalesce(F.col("_a_hit"), F.col("_p_hit"), F.lit(False))
+    return joined.withColumn("sale_date", F.when(hit, F.col("date_start"))).drop("_a_hit", "_p_hit")
+
+
+def _credit_key(product: str) -> Column:
+    """Window key for crediting: the product, or for rows without one a hash of the row's own keys.
 
-    Ebook and page reads match on ASIN, paperbacks on the ISBN text. Sales
-    with no ad row are left out; missing measures stay NULL until credited.
+    Rows with no product receive no sales; spreading them by hash keeps, say,
+    every ad set of a title without a paperback from sharing one window
+    partition per day and territory.
     """
-    keys_a = ["asin", "date_start", "territory"]
-    keys_p = ["paperback_isbn", "date_start", "territory"]
-    eb = _channel(sales, EBOOK, "asin", "ebook_units", "ebook_revenue", "_eb_hit")
-    kn = _channel(sales, KENP, "asin", "kenp", "kenp_revenue", "_kn_hit")
-    pb = _channel(sales, PAPERBACK, "paperback_isbn", "paperback_units", "paperback_revenue", "_pb_hit")
-    joined = ads.join(eb, keys_a, "left").join(kn, keys_a, "left").join(pb, keys_p, "left")
-    hit = F.coalesce(F.col("_eb_hit"), F.col("_kn_hit"), F.col("_pb_hit"), F.lit(False))
-    return joined.withColumn("sale_date", F.when(hit, F.col("date_start"))).drop("_eb_hit", "_kn_hit", "_pb_hit")
+    own = F.xxhash64(*[F.col(c) for c in ("adset_name", "raw_edition_id", "targeting_type", "targeting", "age_range")])
+    return F.coalesce(F.col(product), F.concat(F.lit("\u0000"), own.cast("string")))
 
 
 def credit_sales_once(joined: DataFrame) -> DataFrame:
@@ -226,8 +271,8 @@ def credit_sales_once(joined: DataFrame) -> DataFrame:
     Ebook and page reads share the (ASIN, day, territory) credit; paperbacks use
     (ISBN, day, territory). No row is dropped, so spend is conserved.
     """
-    w_a = Window.partitionBy("asin", "date_start", "territory").orderBy(*credit_order())
-    w_p = Window.partitionBy("paperback_isbn", "date_start", "territory").orderBy(*credit_order())
+    w_a = Window.partitionBy(_credit_key("asin"), "date_start", "territory").orderBy(*credit_order())
+    w_p = Window.partitionBy(_credit_key("paperback_isbn"), "date_start", "territory").orderBy(*credit_order())
     first_a = F.row_number().over(w_a) == 1
     first_p = F.row_number().over(w_p) == 1
 
@@ -273,7 +318,7 @@ def build_ad_sales(
     """
     adsets = clean_edition_ids(adset_daily(ad_rows, start, end, settings))
     identifiers = resolve_identifiers(editions, adsets.select("edition_id").where(F.col("edition_id").isNotNull()))
-    sales = daily_channel_sales(ebook, kenp, paperback, identifiers, start, end, settings)
+    sales = daily_sales_by_product(advertised_rows(ebook, kenp, paperback, identifiers, start, end, settings))
     ads = enrich_ads(adsets, identifiers)
     return conform_fact(credit_sales_once(attach_sales(ads, sales)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, Settings
-from quire.functions.exprs import decimal_avg, exact_avg, money, ratio, valid_genre
+from quire.functions.exprs import decimal_avg, mean, money, ratio, valid_genre
 
 BOOK = ["title", "edition_id", "genre", "subgenre"]
 BOOK_TERRITORY = BOOK + ["territory"]
@@ -130,15 +130,15 @@ def genre_benchmarks(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         decimal_avg("spend").alias("avg_spend"),
         decimal_avg("clicks").alias("avg_clicks"),
         decimal_avg("impressions").alias("avg_impressions"),
-        exact_avg(cpc).alias("avg_cpc"),
-        exact_avg(ctr).alias("avg_ctr"),
+        mean(cpc).alias("avg_cpc"),
+        mean(ctr).alias("avg_ctr"),
         decimal_avg("kenp_revenue").alias("avg_kenp_revenue"),
         decimal_avg("ebook_units").alias("avg_ebook_units"),
         decimal_avg("kenp").alias("avg_kenp"),
         decimal_avg("ebook_revenue").alias("avg_ebook_revenue"),
         decimal_avg("paperback_revenue").alias("avg_paperback_revenue"),
         decimal_avg("_revenue").alias("avg_revenue"),
-        exact_avg(roi).alias("avg_roi"),
+        mean(roi).alias("avg_roi"),
     )
 
 

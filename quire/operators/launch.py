@@ -141,7 +141,8 @@ def first_year_sales(editions: DataFrame, monthly: DataFrame, settings: Settings
         .cast("long")
         .alias("units"),
         F.sum(F.coalesce(F.col("gbp_revenue"), F.lit(0))).cast("decimal(18,6)").alias("revenue"),
-        F.sum(F.when(plan == settings.kenp_plan, F.coalesce(F.col("ku_books_read"), F.lit(0.0))).otherwise(0.0).cast(EXACT))
+        F.sum(F.when(plan == settings.kenp_plan, F.coalesce(F.col("ku_books_read"), F.lit(0.0))).otherwise(0.0))
+        .cast(EXACT)
         .alias("_kenp_x"),
     ).select(
         F.lit(name).alias("milestone"), "edition_id", "territory", "units", "revenue",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
-from quire.functions.exprs import EXACT, exact_avg, first_number, money, round_n, territory_of
+from quire.functions.exprs import EXACT, mean, first_number, money, round_n, territory_of
 
 ALC, KENP_CH, POD = "alc_ebook", "kenp", "pod"
 CHANNEL_OF_FEED = {EBOOK: ALC, KENP: KENP_CH, PAPERBACK: POD}
@@ -178,7 +178,7 @@ def channel_series_roi(curve: DataFrame, metadata: DataFrame) -> DataFrame:
         F.max(F.when(is1, F.col("units"))).alias("_b1_units"),
         F.max(F.when(is1, F.col("_revenue_x"))).alias("_b1_rev"),
         F.sum("_revenue_x").alias("_total"),
-        exact_avg(later).alias("_avg_rt"),
+        mean(later).alias("_avg_rt"),
         F.min(later).alias("_worst_rt"),
     )
     b1_rev = F.col("_b1_rev").cast("double")
@@ -218,8 +218,8 @@ def genre_series_stats(roi: DataFrame) -> DataFrame:
     """Per scope, channel and genre: series count, mean multiplier and read-through, revenue."""
     return roi.groupBy("scope", "channel", "genre").agg(
         F.count(F.lit(1)).alias("series_count"),
-        exact_avg("multiplier").alias("avg_multiplier"),
-        exact_avg("avg_rt").alias("avg_rt"),
+        mean("multiplier").alias("avg_multiplier"),
+        mean("avg_rt").alias("avg_rt"),
         F.sum(F.col("total_revenue").cast(EXACT)).cast("double").alias("total_revenue"),
     )
 
@@ -291,10 +291,10 @@ def channel_summary(roi: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per scope and channel: series count, mean and weighted multiplier, revenue, mean read-through."""
     agg = roi.groupBy("scope", "channel").agg(
         F.count(F.lit(1)).alias("series_count"),
-        exact_avg("multiplier").alias("_avg_m"),
+        mean("multiplier").alias("_avg_m"),
         F.sum(F.col("total_revenue").cast(EXACT)).alias("_t"),
         F.sum(F.col("book1_revenue").cast(EXACT)).alias("_b1"),
-        exact_avg("avg_rt").alias("_avg_rt"),
+        mean("avg_rt").alias("_avg_rt"),
     )
     b1 = F.col("_b1").cast("double")
     t = F.col("_t").cast("double")
@@ -315,7 +315,7 @@ def portfolio_summary(overall: DataFrame, settings: Settings = DEFAULT) -> DataF
 
     agg = overall.groupBy("scope").agg(
         F.count(F.lit(1)).alias("series_count"),
-        exact_avg("multiplier").alias("_avg_m"),
+        mean("multiplier").alias("_avg_m"),
         F.sum(F.col("total_revenue").cast(EXACT)).alias("_t"),
         F.sum(F.col("book1_revenue").cast(EXACT)).alias("_b1"),
     )
