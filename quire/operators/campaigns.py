@@ -1,8 +1,7 @@
 """Campaign scorecard: how a running campaign compares with its genre.
 
 Everything reads the ad-sales fact. The report day D is the latest fact day,
-found by a one-row aggregate that is broadcast to the fact (a proven size of
-one row). A book is the tuple (title, edition_id, genre, subgenre); book keys
+a scalar subquery that Spark evaluates once and applies as a plain filter. A book is the tuple (title, edition_id, genre, subgenre); book keys
 may be NULL and group together, so joins on them are null-safe.
 """
 
@@ -43,14 +42,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def report_day(fact: DataFrame) -> DataFrame:
-    """One row: the latest ``date_start`` of the fact, as ``report_day``."""
-    return fact.agg(F.max("date_start").alias("report_day"))
+def report_day(fact: DataFrame) -> Column:
+    """The latest ``date_start`` of the fact, as a scalar subquery evaluated once."""
+    return fact.agg(F.max("date_start")).scalar()
 
 
 def _on_report_day(fact: DataFrame, cond) -> DataFrame:
-    day = F.broadcast(report_day(fact))
-    return fact.join(day, cond(F.col("date_start"), F.col("report_day")), "inner")
+    return fact.where(cond(F.col("date_start"), report_day(fact)))
 
 
 def active_campaigns(fact: DataFrame) -> DataFrame:
