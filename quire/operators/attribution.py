@@ -317,7 +317,8 @@ def build_ad_sales(
     A daily run and a backfill are the same plan with a different range.
     """
     adsets = clean_edition_ids(adset_daily(ad_rows, start, end, settings))
-    identifiers = resolve_identifiers(editions, adsets.select("edition_id").where(F.col("edition_id").isNotNull()))
+    rows = ad_rows if start is None and end is None else ad_rows.where(date_range_filter(ad_rows, "date_start", start, end))
+    identifiers = resolve_identifiers(editions, wanted_edition_ids(rows.where(attributable(rows, settings))))
     sales = daily_sales_by_product(advertised_rows(ebook, kenp, paperback, identifiers, start, end, settings))
     ads = enrich_ads(adsets, identifiers)
     return conform_fact(credit_sales_once(attach_sales(ads, sales)))
