@@ -412,3 +412,23 @@ SELECT edition_id, territory, targeting_type, targeting, age_range, date_start,
   CAST(CASE WHEN ra = 1 THEN COALESCE(kr, 0) ELSE 0 END AS DECIMAL(18,6)) AS kenp_revenue
 FROM ranked
 """
+
+# The three daily feeds in one long shape, as a DuckDB common table expression.
+FEEDS_CTE = """feeds AS (
+  SELECT 'ebook' AS channel, asin AS product, royalty_date AS sale_date, marketplace, net_units_sold AS units,
+         royalty_gbp AS royalty, loaded_at FROM ebook_daily
+  UNION ALL SELECT 'kenp', asin, read_date, marketplace, kenp, royalty_gbp, loaded_at FROM kenp_daily
+  UNION ALL SELECT 'paperback', CAST(isbn AS VARCHAR), royalty_date, marketplace, net_units_sold, royalty_gbp, loaded_at
+  FROM paperback_daily
+)"""
+
+DAILY_CHANNEL_SALES_SQL = f"""WITH {FEEDS_CTE}, ids AS ({RESOLVE_IDENTIFIERS_SQL})
+SELECT channel, product, sale_date, CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+  CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(royalty) AS DECIMAL(18,6)) AS royalty
+FROM feeds
+WHERE (channel IN ('ebook', 'kenp') AND product IN (SELECT asin FROM ids WHERE asin IS NOT NULL))
+   OR (channel = 'paperback' AND product IN (SELECT paperback_isbn FROM ids WHERE paperback_isbn IS NOT NULL))
+GROUP BY ALL
+"""
+# The daily run is the backfill restricted to yesterday: crediting never crosses days.
+BUILD_AD_SALES_SQL = f"SELECT * FROM ({BACKFILL_AD_SALES_SQL}) WHERE date_start = DATE '2024-12-31'"

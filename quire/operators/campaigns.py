@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, Settings
 from quire.functions.exprs import decimal_avg, mean, money, ratio, valid_genre
+from quire.operators.attribution import BACKFILL_AD_SALES_SQL
 
 BOOK = ["title", "edition_id", "genre", "subgenre"]
 BOOK_TERRITORY = BOOK + ["territory"]
@@ -346,3 +347,165 @@ def campaign_scorecard(day_kpis: DataFrame, run_kpis: DataFrame) -> DataFrame:
         .when(F.col("metric") == "roi", F.col("day_value") > 0)
     )
     return long.select(*BOOK_TERRITORY, "metric", "day_value", "run_value", "run_days", positive.alias("positive"))
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests. The fact is the
+# backfill's SQL and the report day its latest date_start.
+
+FACT_CTES = f"fact AS ({BACKFILL_AD_SALES_SQL}), report AS (SELECT MAX(date_start) AS d FROM fact)"
+VALID_GENRE_SQL = "genre IS NOT NULL AND genre <> 'nan'"
+NINE_SUMS_SQL = """CAST(SUM(spend) AS DECIMAL(18,6)) AS spend, CAST(SUM(clicks) AS BIGINT) AS clicks,
+  CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(ebook_units) AS BIGINT) AS ebook_units,
+  CAST(SUM(paperback_units) AS BIGINT) AS paperback_units, CAST(SUM(kenp) AS BIGINT) AS kenp,
+  CAST(SUM(ebook_revenue) AS DECIMAL(18,6)) AS ebook_revenue, CAST(SUM(paperback_revenue) AS DECIMAL(18,6)) AS paperback_revenue,
+  CAST(SUM(kenp_revenue) AS DECIMAL(18,6)) AS kenp_revenue"""
+
+_ACTIVE = f"""active AS (
+  SELECT title, edition_id, genre, subgenre, territory, {NINE_SUMS_SQL}
+  FROM fact WHERE date_start = (SELECT d FROM report) AND {VALID_GENRE_SQL}
+  GROUP BY title, edition_id, genre, subgenre, territory
+)"""
+
+_RUN_START = """days AS (SELECT DISTINCT edition_id, territory, date_start FROM fact WHERE date_start <= (SELECT d FROM report)),
+run_start AS (
+  SELECT x.edition_id, x.territory, MAX(x.date_start) AS run_start FROM days x
+  WHERE NOT EXISTS (SELECT 1 FROM days y WHERE y.edition_id IS NOT DISTINCT FROM x.edition_id
+                    AND y.territory IS NOT DISTINCT FROM x.territory AND y.date_start = x.date_start - 1)
+  GROUP BY x.edition_id, x.territory
+)"""
+
+_RUN_TOTALS = f"""run_totals AS (
+  SELECT f.title, f.edition_id, f.genre, f.subgenre, f.territory, COUNT(DISTINCT f.date_start) AS run_days, {NINE_SUMS_SQL}
+  FROM fact f JOIN run_start r ON f.edition_id = r.edition_id AND f.territory = r.territory
+  WHERE f.{VALID_GENRE_SQL} AND f.date_start >= r.run_start AND f.date_start <= (SELECT d FROM report)
+    AND EXISTS (SELECT 1 FROM active a WHERE a.edition_id = f.edition_id AND a.territory = f.territory)
+  GROUP BY f.title, f.edition_id, f.genre, f.subgenre, f.territory
+)"""
+
+
+def _kpis(src: str) -> str:
+    return f"""SELECT *, revenue_d AS revenue,
+    CAST(0.5 * rev_x AS DOUBLE) AS pub_rev, CAST(0.5 * rev_x - spend AS DOUBLE) AS profit,
+    CASE WHEN clicks > 0 THEN CAST(spend AS DOUBLE) / clicks ELSE 0 END AS cpc,
+    CASE WHEN impressions > 0 THEN CAST(clicks AS DOUBLE) / impressions * 100 ELSE 0 END AS ctr,
+    CASE WHEN revenue_d > 0 THEN CAST(spend AS DOUBLE) / revenue_d * 100 ELSE 0 END AS ad_pct,
+    CASE WHEN spend > 0 THEN CAST(0.5 * rev_x - spend AS DOUBLE) / CAST(spend AS DOUBLE) * 100 ELSE 0 END AS roi
+  FROM (SELECT *, ebook_revenue + paperback_revenue + kenp_revenue AS rev_x,
+               CAST(ebook_revenue + paperback_revenue + kenp_revenue AS DOUBLE) AS revenue_d FROM {src})"""
+
+
+_DAY_KPIS = f"day_kpis AS ({_kpis('active')})"
+_RUN_KPIS = f"run_kpis AS ({_kpis('run_totals')})"
+
+_BENCH = f"""bench AS (
+  SELECT genre, subgenre, territory, COUNT(DISTINCT edition_id) AS total_books,
+    AVG(CAST(spend AS DOUBLE)) AS avg_spend, AVG(CAST(clicks AS DOUBLE)) AS avg_clicks,
+    AVG(CAST(impressions AS DOUBLE)) AS avg_impressions,
+    AVG(CASE WHEN clicks > 0 THEN CAST(spend AS DOUBLE) / clicks END) AS avg_cpc,
+    AVG(CASE WHEN impressions > 0 THEN CAST(clicks AS DOUBLE) / impressions * 100 END) AS avg_ctr,
+    AVG(CAST(kenp_revenue AS DOUBLE)) AS avg_kenp_revenue, AVG(CAST(ebook_units AS DOUBLE)) AS avg_ebook_units,
+    AVG(CAST(kenp AS DOUBLE)) AS avg_kenp, AVG(CAST(ebook_revenue AS DOUBLE)) AS avg_ebook_revenue,
+    AVG(CAST(paperback_revenue AS DOUBLE)) AS avg_paperback_revenue,
+    AVG(CAST(ebook_revenue + paperback_revenue + kenp_revenue AS DOUBLE)) AS avg_revenue,
+    AVG(CASE WHEN spend > 0 THEN CAST(0.5 * (ebook_revenue + paperback_revenue + kenp_revenue) - spend AS DOUBLE)
+             / CAST(spend AS DOUBLE) * 100 END) AS avg_roi
+  FROM fact WHERE {VALID_GENRE_SQL} GROUP BY genre, subgenre, territory
+)"""
+
+_MATCH = """books AS (SELECT DISTINCT a.title, a.edition_id, a.genre, a.subgenre, t.territory
+           FROM active a CROSS JOIN (VALUES ('GB'), ('US')) AS t(territory)),
+cand AS (
+  SELECT b.title, b.edition_id, b.genre, b.subgenre, b.territory, 1 AS tier_no, x.genre AS bench_genre, x.subgenre AS bench_subgenre,
+         x.avg_cpc, x.avg_ctr, x.avg_ebook_revenue, x.avg_kenp_revenue, x.avg_revenue, x.avg_spend, x.avg_roi
+  FROM books b JOIN bench x ON x.territory = b.territory AND x.subgenre = b.subgenre
+  UNION ALL
+  SELECT b.title, b.edition_id, b.genre, b.subgenre, b.territory, 2, x.genre, x.subgenre,
+         x.avg_cpc, x.avg_ctr, x.avg_ebook_revenue, x.avg_kenp_revenue, x.avg_revenue, x.avg_spend, x.avg_roi
+  FROM books b JOIN bench x ON x.territory = b.territory AND x.genre = b.genre
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY title, edition_id, genre, subgenre, territory
+                                 ORDER BY tier_no, bench_genre NULLS LAST, bench_subgenre NULLS LAST) AS rn FROM cand
+  ) WHERE rn = 1
+), matched AS (
+  SELECT b.title, b.edition_id, b.genre, b.subgenre, b.territory,
+    CASE x.tier_no WHEN 1 THEN 'subgenre' WHEN 2 THEN 'genre' ELSE 'none' END AS tier,
+    x.bench_genre, x.bench_subgenre, x.avg_cpc, x.avg_ctr, x.avg_ebook_revenue, x.avg_kenp_revenue, x.avg_revenue, x.avg_spend, x.avg_roi
+  FROM books b LEFT JOIN best x ON x.title IS NOT DISTINCT FROM b.title AND x.edition_id IS NOT DISTINCT FROM b.edition_id
+    AND x.genre IS NOT DISTINCT FROM b.genre AND x.subgenre IS NOT DISTINCT FROM b.subgenre AND x.territory = b.territory
+)"""
+
+_ACTIONS = """actions AS (
+  SELECT title, edition_id, genre, subgenre, spending,
+    CASE WHEN spending = 2 THEN
+           CASE WHEN gb > 0 AND us < 0 THEN 'shift_to_gb' WHEN us > 0 AND gb < 0 THEN 'shift_to_us'
+                WHEN gb < 0 AND us < 0 THEN CASE WHEN gb_pct < us_pct THEN 'prioritise_gb' ELSE 'prioritise_us' END
+                ELSE 'scale_up' END
+         WHEN spending = 1 THEN CASE WHEN only_profit > 0 THEN 'expand' ELSE 'review' END
+         ELSE 'monitor' END AS action,
+    CASE WHEN spending = 1 THEN only_territory END AS focus
+  FROM (
+    SELECT title, edition_id, genre, subgenre, COUNT(*) FILTER (WHERE spend > 0) AS spending,
+      COALESCE(MAX(profit) FILTER (WHERE spend > 0 AND territory = 'GB'), 0) AS gb,
+      COALESCE(MAX(profit) FILTER (WHERE spend > 0 AND territory = 'US'), 0) AS us,
+      COALESCE(MAX(ad_pct) FILTER (WHERE spend > 0 AND territory = 'GB'), 999) AS gb_pct,
+      COALESCE(MAX(ad_pct) FILTER (WHERE spend > 0 AND territory = 'US'), 999) AS us_pct,
+      MAX(profit) FILTER (WHERE spend > 0) AS only_profit,
+      MAX(territory) FILTER (WHERE spend > 0) AS only_territory
+    FROM day_kpis GROUP BY title, edition_id, genre, subgenre
+  )
+)"""
+
+ACTIVE_CAMPAIGNS_SQL = f"WITH {FACT_CTES}, {_ACTIVE} SELECT * FROM active"
+CURRENT_RUN_START_SQL = f"WITH {FACT_CTES}, {_RUN_START} SELECT * FROM run_start"
+CURRENT_RUN_TOTALS_SQL = f"WITH {FACT_CTES}, {_ACTIVE}, {_RUN_START}, {_RUN_TOTALS} SELECT * FROM run_totals"
+CAMPAIGN_KPIS_SQL = f"WITH {FACT_CTES}, {_ACTIVE}, {_DAY_KPIS} SELECT * FROM day_kpis"
+GENRE_BENCHMARKS_SQL = f"WITH {FACT_CTES}, {_BENCH} SELECT * FROM bench"
+MATCH_BENCHMARK_SQL = f"WITH {FACT_CTES}, {_ACTIVE}, {_BENCH}, {_MATCH} SELECT * FROM matched"
+BUDGET_ACTION_SQL = f"WITH {FACT_CTES}, {_ACTIVE}, {_DAY_KPIS}, {_ACTIONS} SELECT * FROM actions"
+
+_SIGNAL_ROWS = """SELECT r.title, r.edition_id, r.territory, m.metric, m.book_value,
+    CASE WHEN x.tier = 'none' THEN 0 ELSE m.bench END AS bench_value
+  FROM run_kpis r JOIN matched x ON x.title IS NOT DISTINCT FROM r.title AND x.edition_id IS NOT DISTINCT FROM r.edition_id
+    AND x.genre IS NOT DISTINCT FROM r.genre AND x.subgenre IS NOT DISTINCT FROM r.subgenre AND x.territory = r.territory
+  CROSS JOIN LATERAL (VALUES
+    ('cpc', r.cpc, x.avg_cpc), ('ctr', r.ctr, x.avg_ctr), ('roi', r.roi, x.avg_roi),
+    ('ebook_revenue', CAST(r.ebook_revenue AS DOUBLE) / r.run_days, x.avg_ebook_revenue),
+    ('kenp_revenue', CAST(r.kenp_revenue AS DOUBLE) / r.run_days, x.avg_kenp_revenue),
+    ('revenue', r.revenue / r.run_days, x.avg_revenue),
+    ('spend', CAST(r.spend AS DOUBLE) / r.run_days, x.avg_spend)) AS m(metric, book_value, bench)
+  WHERE r.spend > 0 AND r.territory IN ('GB', 'US')"""
+
+BENCHMARK_SIGNALS_SQL = f"""WITH {FACT_CTES}, {_ACTIVE}, {_RUN_START}, {_RUN_TOTALS}, {_RUN_KPIS}, {_BENCH}, {_MATCH},
+sig AS ({_SIGNAL_ROWS})
+SELECT title, edition_id, territory, metric, book_value, bench_value,
+  CASE WHEN bench_value IS NULL THEN '[=]' WHEN bench_value = 0 THEN '--'
+       WHEN d > 15 THEN '[+]' WHEN d < -15 THEN '[-]' ELSE '[=]' END AS signal
+FROM (SELECT *, (CASE WHEN metric IN ('cpc', 'spend', 'roi') THEN -1 ELSE 1 END)
+                * (book_value - bench_value) / bench_value * 100 AS d FROM sig)"""
+
+CPC_ALERTS_SQL = f"""WITH {FACT_CTES}, {_ACTIVE}, {_DAY_KPIS}, {_BENCH}, {_MATCH}, {_ACTIONS},
+pairs AS (SELECT a.title, a.edition_id, a.genre, a.subgenre, t.territory FROM actions a
+          CROSS JOIN (VALUES ('GB'), ('US')) AS t(territory) WHERE a.spending = 2)
+SELECT * FROM (
+  SELECT p.title, p.edition_id, p.genre, p.subgenre, p.territory, COALESCE(k.cpc, 0) AS cpc,
+    CASE WHEN m.tier = 'none' THEN 0 ELSE m.avg_cpc END AS bench_cpc, COALESCE(m.tier, 'none') <> 'none' AS matched
+  FROM pairs p
+  LEFT JOIN day_kpis k ON k.title IS NOT DISTINCT FROM p.title AND k.edition_id IS NOT DISTINCT FROM p.edition_id
+    AND k.genre IS NOT DISTINCT FROM p.genre AND k.subgenre IS NOT DISTINCT FROM p.subgenre AND k.territory = p.territory
+  LEFT JOIN matched m ON m.title IS NOT DISTINCT FROM p.title AND m.edition_id IS NOT DISTINCT FROM p.edition_id
+    AND m.genre IS NOT DISTINCT FROM p.genre AND m.subgenre IS NOT DISTINCT FROM p.subgenre AND m.territory = p.territory
+) WHERE cpc > 1.3 * bench_cpc"""
+
+CAMPAIGN_SCORECARD_SQL = f"""WITH {FACT_CTES}, {_ACTIVE}, {_RUN_START}, {_RUN_TOTALS}, {_DAY_KPIS}, {_RUN_KPIS}
+SELECT d.title, d.edition_id, d.genre, d.subgenre, d.territory, m.metric,
+  COALESCE(m.dv, 0) AS day_value, COALESCE(m.rv, 0) AS run_value, COALESCE(r.run_days, 0) AS run_days,
+  CASE WHEN m.metric = 'profit' THEN m.dv >= 0 WHEN m.metric = 'roi' THEN m.dv > 0 END AS positive
+FROM day_kpis d LEFT JOIN run_kpis r ON r.title IS NOT DISTINCT FROM d.title AND r.edition_id IS NOT DISTINCT FROM d.edition_id
+  AND r.genre IS NOT DISTINCT FROM d.genre AND r.subgenre IS NOT DISTINCT FROM d.subgenre AND r.territory IS NOT DISTINCT FROM d.territory
+CROSS JOIN LATERAL (VALUES
+  ('spend', CAST(d.spend AS DOUBLE), CAST(r.spend AS DOUBLE)), ('revenue', d.revenue, r.revenue),
+  ('pub_rev', d.pub_rev, r.pub_rev), ('profit', d.profit, r.profit), ('roi', d.roi, r.roi), ('ad_pct', d.ad_pct, r.ad_pct),
+  ('clicks', CAST(d.clicks AS DOUBLE), CAST(r.clicks AS DOUBLE)), ('cpc', d.cpc, r.cpc), ('ctr', d.ctr, r.ctr),
+  ('ebook_units', CAST(d.ebook_units AS DOUBLE), CAST(r.ebook_units AS DOUBLE)), ('kenp', CAST(d.kenp AS DOUBLE), CAST(r.kenp AS DOUBLE))
+) AS m(metric, dv, rv)"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.ranking import ordered_row_number
-from quire.operators.series import ALC
+from quire.operators.series import ALC, SERIES_PREFIX
 
 LEADERBOARD_COLUMNS = ["series", "genre", "author", "books", "multiplier", "value_per_reader", "avg_rt", "total_revenue"]
 
@@ -178,3 +178,35 @@ def scope_summaries(channel_summary: DataFrame, portfolio: DataFrame, genre_stat
     gs = _nest(genre_stats, ["scope"], "genres", ["channel", "genre"])
     pf = portfolio.select("scope", F.struct(*[c for c in portfolio.columns if c != "scope"]).alias("portfolio"))
     return sanitize_values(pf.join(ch, "scope", "left").join(gs, "scope", "left"))
+
+
+# Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
+
+_BOARD = """board AS (
+  SELECT row_number() OVER (ORDER BY COALESCE(multiplier, 0) DESC, lower(series), series) AS rank,
+    series, genre, author, books, multiplier, value_per_reader, avg_rt, total_revenue
+  FROM roi WHERE scope = 'Total' AND channel = 'alc_ebook' AND books >= 2
+)"""
+SERIES_LEADERBOARD_SQL = f"{SERIES_PREFIX}, {_BOARD} SELECT * FROM board"
+GENRE_FACETS_SQL = f"""{SERIES_PREFIX}
+SELECT DISTINCT scope, channel, genre FROM (SELECT scope, channel, genre FROM roi UNION ALL SELECT scope, 'overall', genre FROM overall)
+WHERE genre IS NOT NULL AND genre <> ''"""
+SERIES_DETAIL_SQL = f"""{SERIES_PREFIX}, {_BOARD}
+SELECT c.channel, c.book_number, c.units, c.revenue, c.rt_from_1, c.rt_seq, v.marginal_value, v.cumulative_value,
+  CASE WHEN MAX(c.units) OVER w > 0 THEN CAST(c.units AS DOUBLE) / MAX(c.units) OVER w * 100 ELSE 0 END AS units_pct,
+  CASE WHEN MAX(c.revenue) OVER w > 0 THEN c.revenue / MAX(c.revenue) OVER w * 100 ELSE 0 END AS revenue_pct,
+  r.multiplier, r.avg_rt
+FROM curve c
+JOIN value_curve v ON v.scope = c.scope AND v.channel = c.channel AND v.series = c.series AND v.book_number = c.book_number
+JOIN roi r ON r.scope = c.scope AND r.channel = c.channel AND r.series = c.series
+WHERE c.scope = 'Total' AND c.series = (SELECT series FROM board WHERE rank = 1)
+WINDOW w AS (PARTITION BY c.channel)"""
+REVENUE_TREND_SQL = f"""{SERIES_PREFIX}
+SELECT series, sale_month, total_revenue,
+  (total_revenue - lo) / CASE WHEN hi - lo = 0 THEN 1 ELSE hi - lo END AS scaled,
+  CASE WHEN hi > 0 THEN alc_revenue / hi ELSE 0 END AS alc_rel,
+  CASE WHEN hi > 0 THEN kenp_revenue / hi ELSE 0 END AS kenp_rel,
+  CASE WHEN hi > 0 THEN pod_revenue / hi ELSE 0 END AS pod_rel
+FROM (SELECT *, COUNT(*) OVER w AS n, MIN(total_revenue) OVER w AS lo, MAX(total_revenue) OVER w AS hi
+      FROM overall_monthly WHERE scope = 'Total' WINDOW w AS (PARTITION BY series))
+WHERE n >= 2"""

@@ -439,3 +439,185 @@ FROM books b JOIN monthly_royalties m ON m.edition_id = b.edition_id
   AND m.sale_month <= CAST(date_trunc('month', b.pub_date) + INTERVAL 11 MONTH AS DATE)
 GROUP BY ALL
 """
+
+_GB = "CASE WHEN s.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END"
+
+_COHORT = """titles AS (
+  SELECT title, MIN(CASE WHEN "format" = 'Ebook' THEN asin END) AS asin,
+         MIN(CASE WHEN "format" = 'POD' THEN isbn END) AS isbn
+  FROM editions WHERE title IS NOT NULL GROUP BY title
+), cohort AS (
+  SELECT m.milestone, m.days, e.edition_id, e.title, e.author, e.genre, e.subgenre, e.pub_date,
+         strftime(e.pub_date, '%Y-%m') AS pub_month, t.asin, t.isbn
+  FROM editions e
+  CROSS JOIN (VALUES ('30d', 30), ('90d', 90), ('12m', 365)) AS m(milestone, days)
+  LEFT JOIN titles t ON e.title = t.title
+  WHERE e."format" = 'Ebook' AND e.pub_date IS NOT NULL AND DATE '2025-01-01' - e.pub_date >= m.days
+), daily_cohort AS (SELECT DISTINCT milestone, days, edition_id, pub_date, asin, isbn FROM cohort WHERE milestone IN ('30d', '90d'))"""
+
+_WINDOW = "s.{d} BETWEEN c.pub_date AND c.pub_date + (c.days - 1)"
+
+_SALES = f"""eb AS (
+  SELECT c.milestone, c.edition_id, {_GB} AS territory, SUM(COALESCE(s.net_units_sold, 0)) AS units,
+         SUM(COALESCE(s.royalty_gbp, 0)) AS revenue
+  FROM daily_cohort c JOIN ebook_daily s ON s.asin = c.asin AND {_WINDOW.format(d='royalty_date')} GROUP BY ALL
+), pb AS (
+  SELECT c.milestone, c.edition_id, {_GB} AS territory, SUM(COALESCE(s.net_units_sold, 0)) AS units,
+         SUM(COALESCE(s.royalty_gbp, 0)) AS revenue
+  FROM daily_cohort c JOIN paperback_daily s ON CAST(s.isbn AS VARCHAR) = c.isbn AND {_WINDOW.format(d='royalty_date')} GROUP BY ALL
+), sales AS (
+  SELECT eb.milestone, eb.edition_id, eb.territory, CAST(eb.units + COALESCE(pb.units, 0) AS BIGINT) AS units,
+         CAST(eb.revenue + COALESCE(pb.revenue, 0) AS DECIMAL(18,6)) AS revenue
+  FROM eb LEFT JOIN pb USING (milestone, edition_id, territory)
+), reads AS (
+  SELECT c.milestone, c.edition_id, {_GB} AS territory, CAST(SUM(COALESCE(s.kenp, 0)) AS BIGINT) AS kenp,
+         CAST(SUM(COALESCE(s.royalty_gbp, 0)) AS DECIMAL(18,6)) AS kenp_revenue
+  FROM daily_cohort c JOIN kenp_daily s ON s.asin = c.asin AND {_WINDOW.format(d='read_date')} GROUP BY ALL
+), first_year AS ({FIRST_YEAR_SALES_SQL}),
+by_territory AS (
+  SELECT s.milestone, s.edition_id, s.territory, CAST(s.units AS DECIMAL(38,12)) AS units,
+         CAST(s.revenue AS DECIMAL(38,12)) AS revenue, CAST(COALESCE(r.kenp, 0) AS DECIMAL(38,12)) AS kenp
+  FROM sales s LEFT JOIN reads r USING (milestone, edition_id, territory)
+  UNION ALL
+  SELECT milestone, edition_id, territory, CAST(units AS DECIMAL(38,12)), CAST(revenue AS DECIMAL(38,12)), CAST(kenp AS DECIMAL(38,12))
+  FROM first_year
+), totals_x AS (
+  SELECT b.milestone, b.edition_id, m.title, m.author, m.genre, m.subgenre, m.pub_date, m.pub_month,
+         SUM(b.units) AS units, SUM(b.revenue) AS revenue, SUM(b.kenp) AS kenp
+  FROM by_territory b JOIN (
+    SELECT milestone, edition_id, MIN(title) AS title, MIN(author) AS author, MIN(genre) AS genre, MIN(subgenre) AS subgenre,
+           MIN(pub_date) AS pub_date, MIN(pub_month) AS pub_month FROM cohort GROUP BY milestone, edition_id
+  ) m USING (milestone, edition_id)
+  GROUP BY b.milestone, b.edition_id, m.title, m.author, m.genre, m.subgenre, m.pub_date, m.pub_month
+), totals AS (
+  SELECT milestone, edition_id, title, author, genre, subgenre, pub_date, pub_month,
+         CAST(units AS DOUBLE) AS units, CAST(revenue AS DOUBLE) AS revenue, CAST(kenp AS DOUBLE) AS kenp FROM totals_x
+)"""
+
+_BASE = f"{_COHORT}, {_SALES}"
+
+
+def _loo(group: str, key: str | None) -> str:
+    if key is None:
+        part, ok, label = "milestone", "TRUE", "'All'"
+    else:
+        part = f"milestone, {key}"
+        ok = f"{key} IS NOT NULL AND {key} <> ''"
+        label = f"CASE WHEN {ok} THEN {key} ELSE 'Unknown' END"
+    peers = f"CASE WHEN {ok} THEN COUNT(*) OVER (PARTITION BY {part}, ({ok})) - 1 ELSE 0 END"
+    def avg(m):
+        return (f"CASE WHEN {ok} AND COUNT(*) OVER (PARTITION BY {part}, ({ok})) > 1 THEN "
+                f"CAST(SUM({m}) OVER (PARTITION BY {part}, ({ok})) - {m} AS DOUBLE) / (COUNT(*) OVER (PARTITION BY {part}, ({ok})) - 1) ELSE 0 END")
+    return (f"SELECT milestone, edition_id, '{group}' AS peer_group, {label} AS label, {peers} AS peers, "
+            f"{avg('units')} AS avg_units, {avg('revenue')} AS avg_revenue, {avg('kenp')} AS avg_kenp FROM totals_x")
+
+
+_PEERS = f"""peers AS ({_loo('catalogue', None)} UNION ALL {_loo('genre', 'genre')} UNION ALL {_loo('author', 'author')})"""
+
+_LONG = """long AS (
+  SELECT t.milestone, t.edition_id, m.metric, m.value FROM totals t
+  CROSS JOIN LATERAL (VALUES ('units', t.units), ('revenue', t.revenue), ('kenp', t.kenp)) AS m(metric, value)
+)"""
+
+_PCT = "least(99, greatest(1, CAST(round_even(CAST(below AS DOUBLE) / n * 100, 0) AS BIGINT)))"
+
+_CAT = f"""cat AS (
+  SELECT milestone, edition_id, metric, value, n AS peers, CASE WHEN n > 0 THEN {_PCT} ELSE 50 END AS percentile
+  FROM (SELECT *, COUNT(*) OVER (PARTITION BY milestone, metric) - 1 AS n,
+               COUNT(*) OVER (PARTITION BY milestone, metric ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS below
+        FROM long)
+)"""
+
+_MARKET = f"""market AS (
+  SELECT milestone, edition_id, territory, metric, value, n AS peers, {_PCT} AS percentile
+  FROM (SELECT *, COUNT(*) OVER (PARTITION BY milestone, territory, metric) - 1 AS n,
+               COUNT(*) OVER (PARTITION BY milestone, territory, metric ORDER BY value
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS below
+        FROM (SELECT b.milestone, b.edition_id, b.territory, m.metric, m.value FROM by_territory b
+              CROSS JOIN LATERAL (VALUES ('units', CAST(b.units AS DOUBLE)), ('revenue', CAST(b.revenue AS DOUBLE)),
+                                         ('kenp', CAST(b.kenp AS DOUBLE))) AS m(metric, value)))
+  WHERE n > 0
+)"""
+
+_SCORE = """score AS (
+  SELECT milestone, edition_id, score,
+    CASE WHEN score >= 80 THEN 'Strong performer' WHEN score >= 60 THEN 'Above average' WHEN score >= 40 THEN 'Average'
+         WHEN score >= 20 THEN 'Below average' ELSE 'Needs attention' END AS label,
+    CASE WHEN score >= 60 THEN 'green' WHEN score >= 35 THEN 'amber' ELSE 'red' END AS band
+  FROM (SELECT milestone, edition_id, CAST(round_even(SUM(percentile) / 3.0, 0) AS BIGINT) AS score FROM cat GROUP BY ALL)
+)"""
+
+_HIGHLIGHTS = """hl AS (
+  SELECT milestone, edition_id,
+    CASE WHEN b_ok THEN b_metric END AS best_metric, CASE WHEN b_ok THEN b_ratio END AS best_ratio,
+    CASE WHEN w_metric <> b_metric AND w_ok THEN w_metric END AS worst_metric,
+    CASE WHEN w_metric <> b_metric AND w_ok THEN w_ratio END AS worst_ratio
+  FROM (
+    SELECT milestone, edition_id,
+      arg_max(metric, [best_s, -ord]) AS b_metric, arg_max(ratio, [best_s, -ord]) AS b_ratio, arg_max(ok, [best_s, -ord]) AS b_ok,
+      arg_min(metric, [worst_s, ord]) AS w_metric, arg_min(ratio, [worst_s, ord]) AS w_ratio, arg_min(ok, [worst_s, ord]) AS w_ok
+    FROM (
+      SELECT t.milestone, t.edition_id, m.metric, m.ord, m.mean > 0 AS ok,
+        CASE WHEN m.mean > 0 THEN m.value / m.mean END AS ratio,
+        CASE WHEN m.mean > 0 THEN m.value / m.mean ELSE 0 END AS best_s,
+        CASE WHEN m.mean > 0 THEN m.value / m.mean ELSE 999 END AS worst_s
+      FROM totals t JOIN peers p ON p.milestone = t.milestone AND p.edition_id = t.edition_id AND p.peer_group = 'catalogue'
+      CROSS JOIN LATERAL (VALUES ('revenue', 0, t.revenue, p.avg_revenue), ('units', 1, t.units, p.avg_units),
+                                 ('kenp', 2, t.kenp, p.avg_kenp)) AS m(metric, ord, value, mean)
+    ) GROUP BY milestone, edition_id
+  )
+)"""
+
+_DUE = """due AS (
+  SELECT milestone, edition_id, title, pub_date FROM totals
+  WHERE DATE '2025-01-01' - pub_date = CASE milestone WHEN '30d' THEN 30 WHEN '90d' THEN 90 WHEN '12m' THEN 365 END
+)"""
+
+_CARDS = """cards AS (
+  SELECT t.milestone, t.edition_id, t.title, t.author, t.genre, t.pub_date, t.units, t.revenue, t.kenp,
+    c.peers AS cat_peers, c.avg_units AS cat_units, c.avg_revenue AS cat_revenue, c.avg_kenp AS cat_kenp,
+    g.label AS genre_label, g.peers AS genre_peers, g.avg_units AS genre_units, g.avg_revenue AS genre_revenue, g.avg_kenp AS genre_kenp,
+    a.label AS author_label, a.peers AS author_peers, a.avg_units AS author_units, a.avg_revenue AS author_revenue, a.avg_kenp AS author_kenp,
+    pu.percentile AS units_pct, pr.percentile AS revenue_pct, pk.percentile AS kenp_pct, s.score, s.label, s.band,
+    h.best_metric, h.worst_metric
+  FROM totals t
+  JOIN peers c ON c.milestone = t.milestone AND c.edition_id = t.edition_id AND c.peer_group = 'catalogue'
+  JOIN peers g ON g.milestone = t.milestone AND g.edition_id = t.edition_id AND g.peer_group = 'genre'
+  JOIN peers a ON a.milestone = t.milestone AND a.edition_id = t.edition_id AND a.peer_group = 'author'
+  JOIN cat pu ON pu.milestone = t.milestone AND pu.edition_id = t.edition_id AND pu.metric = 'units'
+  JOIN cat pr ON pr.milestone = t.milestone AND pr.edition_id = t.edition_id AND pr.metric = 'revenue'
+  JOIN cat pk ON pk.milestone = t.milestone AND pk.edition_id = t.edition_id AND pk.metric = 'kenp'
+  JOIN score s ON s.milestone = t.milestone AND s.edition_id = t.edition_id
+  JOIN hl h ON h.milestone = t.milestone AND h.edition_id = t.edition_id
+)"""
+
+LAUNCH_COHORT_SQL = f"WITH {_COHORT} SELECT milestone, edition_id, title, author, genre, subgenre, pub_date, pub_month, asin, isbn FROM cohort"
+LAUNCH_PAGE_READS_SQL = f"WITH {_BASE} SELECT * FROM reads"
+LAUNCH_TOTALS_SQL = f"WITH {_BASE} SELECT * FROM totals"
+PEER_AVERAGES_SQL = f"WITH {_BASE}, {_PEERS} SELECT * FROM peers"
+CATALOGUE_PERCENTILES_SQL = f"WITH {_BASE}, {_LONG}, {_CAT} SELECT * FROM cat"
+MARKET_PERCENTILES_SQL = f"WITH {_BASE}, {_MARKET} SELECT * FROM market"
+LAUNCH_SCORE_SQL = f"WITH {_BASE}, {_LONG}, {_CAT}, {_SCORE} SELECT * FROM score"
+METRIC_HEALTH_SQL = f"""WITH {_BASE}, {_PEERS}
+SELECT milestone, edition_id, peer_group, metric, value, mean, ratio,
+  CASE WHEN ratio IS NULL THEN 'No data' WHEN ratio >= 1.15 THEN 'Above avg' WHEN ratio >= 0.85 THEN 'On track' ELSE 'Below avg' END AS health,
+  CAST(round_even(ratio * 100, 0) AS BIGINT) AS pct
+FROM (
+  SELECT p.milestone, p.edition_id, p.peer_group, m.metric, m.value, m.mean,
+    CASE WHEN p.peers > 0 AND m.mean <> 0 THEN m.value / m.mean END AS ratio
+  FROM peers p JOIN totals t ON t.milestone = p.milestone AND t.edition_id = p.edition_id
+  CROSS JOIN LATERAL (VALUES ('units', t.units, p.avg_units), ('revenue', t.revenue, p.avg_revenue),
+                             ('kenp', t.kenp, p.avg_kenp)) AS m(metric, value, mean)
+)"""
+PERCENTILE_BANDS_SQL = f"""WITH {_BASE}, {_LONG}, {_CAT}, {_MARKET}
+SELECT milestone, edition_id, scope, metric, percentile,
+  CASE WHEN percentile > 50 THEN 'Top ' || CAST(100 - percentile AS VARCHAR) || '%' ELSE 'Bottom ' || CAST(percentile AS VARCHAR) || '%' END AS text,
+  CASE WHEN percentile >= 65 THEN 'green' WHEN percentile >= 35 THEN 'amber' ELSE 'red' END AS band
+FROM (SELECT milestone, edition_id, 'catalogue' AS scope, metric, percentile FROM cat
+      UNION ALL SELECT milestone, edition_id, territory, metric, percentile FROM market)"""
+LAUNCH_HIGHLIGHTS_SQL = f"WITH {_BASE}, {_PEERS}, {_HIGHLIGHTS} SELECT * FROM hl"
+MILESTONES_DUE_SQL = f"WITH {_BASE}, {_DUE} SELECT * FROM due"
+LAUNCH_SCORECARD_SQL = f"""WITH {_BASE}, {_PEERS}, {_LONG}, {_CAT}, {_SCORE}, {_HIGHLIGHTS}, {_DUE}, {_CARDS}
+SELECT * FROM cards WHERE (milestone, edition_id) IN (SELECT (milestone, edition_id) FROM due)"""
+LAUNCH_BACKFILL_SCORECARDS_SQL = f"""WITH {_BASE}, {_PEERS}, {_LONG}, {_CAT}, {_SCORE}, {_HIGHLIGHTS}, {_CARDS}
+SELECT milestone, edition_id, units, revenue, kenp, units_pct, revenue_pct, kenp_pct, score, label FROM cards WHERE edition_id = 1000"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
 from quire.functions.exprs import first_number, parse_whole_number, territory_of
-from quire.operators.attribution import title_products
+from quire.operators.attribution import BACKFILL_AD_SALES_SQL, FEEDS_CTE, title_products
 
 
 def _distinct_with_copies(df: DataFrame) -> DataFrame:
@@ -229,3 +229,72 @@ LEFT JOIN common c ON c.feed = f.feed AND c.marketplace = f.marketplace
 JOIN d ON d.feed = f.feed AND d.sale_date = f.sale_date
 GROUP BY f.feed, f.sale_date
 """
+
+_PARSED = "TRY_CAST(replace(edition_id, ',', '') AS DECIMAL(38,6))"
+
+INGEST_AD_ROWS_SQL = f"""
+SELECT adset_name, edition_id AS raw_edition_id, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS edition_id,
+  territory, targeting_type, targeting, age_range, date_start, spend, clicks, cpc, ctr, impressions, loaded_at, copies,
+  CASE WHEN territory IS NULL OR territory IN ('USGB', 'GBUS') THEN 'territory'
+       WHEN d IS NULL OR d <> floor(d) THEN 'edition_id'
+       WHEN adset_name IS NULL THEN 'adset_name'
+       WHEN spend < 0 OR clicks < 0 OR impressions < 0 THEN 'negative' END AS reason
+FROM (SELECT *, {_PARSED} AS d FROM (SELECT *, COUNT(*) AS copies FROM ad_rows GROUP BY ALL))
+"""
+
+
+INGEST_DAILY_SALES_SQL = f"""WITH {FEEDS_CTE}
+SELECT channel, product, sale_date, marketplace, CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+  units, royalty, loaded_at, copies,
+  CASE WHEN royalty IS NULL THEN 'royalty' WHEN channel = 'kenp' AND units < 0 THEN 'negative_pages' END AS reason
+FROM (SELECT *, COUNT(*) AS copies FROM feeds GROUP BY ALL)
+"""
+
+INGEST_MONTHLY_ROYALTIES_SQL = """
+SELECT m.edition_id, m.sale_month, CAST(date_trunc('month', m.sale_month) AS DATE) AS month,
+  m.sale_month <> CAST(date_trunc('month', m.sale_month) AS DATE) AS day_shifted, m.marketplace,
+  CASE WHEN m.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory, m.payout_plan,
+  COALESCE(m.payout_plan IN ('Standard', 'Pre Order', 'Kindle Edition Normalized Pages (KENP)'), FALSE) AS known_plan,
+  m.edition_id IN (SELECT edition_id FROM editions) AS known_edition,
+  m.net_units_sold, m.gbp_revenue, m.ku_books_read, m.copies
+FROM (SELECT *, COUNT(*) AS copies FROM monthly_royalties GROUP BY ALL) m
+"""
+
+INGEST_EDITIONS_SQL = r"""
+WITH ranked AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY edition_id) AS versions,
+    row_number() OVER (PARTITION BY edition_id ORDER BY route_channel DESC NULLS LAST, title DESC NULLS LAST,
+      editor_id DESC NULLS LAST, "format" DESC NULLS LAST, asin DESC NULLS LAST, isbn DESC NULLS LAST, genre DESC NULLS LAST,
+      subgenre DESC NULLS LAST, author DESC NULLS LAST, pub_date DESC NULLS LAST, series DESC NULLS LAST,
+      series_no DESC NULLS LAST, word_count DESC NULLS LAST) AS rn
+  FROM editions
+), titles AS (
+  SELECT title, MIN(CASE WHEN "format" = 'Ebook' THEN asin END) AS title_asin,
+         MIN(CASE WHEN "format" = 'POD' THEN isbn END) AS title_isbn
+  FROM editions WHERE title IS NOT NULL GROUP BY title
+)
+SELECT r.edition_id, r.title, r."format", r.asin, r.isbn, CASE WHEN r.genre <> 'nan' THEN r.genre END AS genre, r.subgenre, r.author,
+  r.pub_date, r.series, r.series_no, CAST(NULLIF(regexp_extract(r.series_no, '(\d+)', 1), '') AS BIGINT) AS book_number, r.word_count,
+  NULLIF(regexp_replace(r.route_channel, '^#', ''), '') AS channel, r.editor_id, t.title_asin, t.title_isbn, r.versions
+FROM ranked r LEFT JOIN titles t ON t.title = r.title
+WHERE r.rn = 1
+"""
+
+LATE_SALES_RESTATEMENT_SQL = f"""WITH {FEEDS_CTE}, fact AS ({BACKFILL_AD_SALES_SQL}),
+late AS (
+  SELECT *, CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory FROM feeds
+  WHERE loaded_at >= CAST(sale_date + 2 AS TIMESTAMP)
+), matched AS (
+  SELECT * FROM late l WHERE
+    (l.channel IN ('ebook', 'kenp') AND EXISTS (SELECT 1 FROM fact f WHERE f.asin <> '' AND f.asin = l.product
+       AND f.date_start = l.sale_date AND f.territory = l.territory))
+    OR (l.channel = 'paperback' AND EXISTS (SELECT 1 FROM fact f WHERE f.paperback_isbn <> '' AND f.paperback_isbn = l.product
+       AND f.date_start = l.sale_date AND f.territory = l.territory))
+)
+SELECT sale_date, COUNT(*) AS late_rows,
+  CAST(SUM(CASE WHEN channel = 'ebook' THEN COALESCE(units, 0) ELSE 0 END) AS BIGINT) AS ebook_units_delta,
+  CAST(SUM(CASE WHEN channel = 'kenp' THEN COALESCE(units, 0) ELSE 0 END) AS BIGINT) AS kenp_delta,
+  CAST(SUM(CASE WHEN channel = 'paperback' THEN COALESCE(units, 0) ELSE 0 END) AS BIGINT) AS paperback_units_delta,
+  CAST(SUM(COALESCE(royalty, 0)) AS DECIMAL(18,6)) AS revenue_delta
+FROM matched GROUP BY sale_date
+"""

@@ -377,3 +377,143 @@ FROM (SELECT 'Total' AS scope, channel, series, book_number, units, revenue FROM
       UNION ALL SELECT territory, channel, series, book_number, units, revenue FROM c)
 GROUP BY scope, channel, series, book_number
 """
+
+# Every series result in one DuckDB statement prefix; each query selects its own table from it.
+_SALES = f"""se AS ({SERIES_EDITIONS_SQL}),
+ea AS (SELECT DISTINCT asin FROM se WHERE "format" = 'Ebook' AND asin IS NOT NULL),
+pi AS (SELECT DISTINCT isbn FROM se WHERE "format" = 'POD' AND isbn IS NOT NULL),
+feed AS (
+  SELECT 'alc_ebook' AS channel, asin AS product, CAST(date_trunc('month', royalty_date) AS DATE) AS sale_month, marketplace,
+         net_units_sold AS u, royalty_gbp AS r
+  FROM ebook_daily WHERE royalty_gbp > 0 AND asin IN (SELECT asin FROM ea)
+  UNION ALL
+  SELECT 'kenp', asin, CAST(date_trunc('month', read_date) AS DATE), marketplace, kenp, royalty_gbp
+  FROM kenp_daily WHERE asin IN (SELECT asin FROM ea)
+  UNION ALL
+  SELECT 'pod', CAST(isbn AS VARCHAR), CAST(date_trunc('month', royalty_date) AS DATE), marketplace, net_units_sold, royalty_gbp
+  FROM paperback_daily WHERE royalty_gbp > 0 AND CAST(isbn AS VARCHAR) IN (SELECT isbn FROM pi)
+), monthly AS (
+  SELECT channel, product, sale_month, marketplace, CAST(SUM(u) AS BIGINT) AS units, CAST(SUM(r) AS DECIMAL(18,6)) AS revenue
+  FROM feed GROUP BY channel, product, sale_month, marketplace
+), meta AS (
+  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE asin IS NOT NULL
+  UNION
+  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE isbn IS NOT NULL
+), sales AS (
+  SELECT m.channel, m.product, m.sale_month, m.marketplace,
+         CASE WHEN m.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
+         x.title, x.series, x.book_number, x.genre, x.subgenre, x.author, m.units, m.revenue
+  FROM monthly m JOIN meta x ON x.kind = CASE WHEN m.channel = 'pod' THEN 'isbn' ELSE 'asin' END AND x.product = m.product
+), scoped AS (
+  SELECT 'Total' AS scope, * FROM sales UNION ALL SELECT territory AS scope, * FROM sales
+), complete AS (
+  SELECT * FROM scoped WHERE title IS NOT NULL AND genre IS NOT NULL AND subgenre IS NOT NULL AND author IS NOT NULL
+), lifetime AS (
+  SELECT scope, channel, series, book_number, CAST(SUM(units) AS BIGINT) AS units, SUM(revenue) AS revenue_x
+  FROM complete GROUP BY scope, channel, series, book_number
+), metadata AS (
+  SELECT scope, series, m.genre, m.subgenre, m.author FROM (
+    SELECT scope, series, min({{'r': CASE channel WHEN 'alc_ebook' THEN 1 WHEN 'pod' THEN 2 ELSE 3 END, 'b': book_number,
+                                't': title, 'genre': genre, 'subgenre': subgenre, 'author': author}}) AS m
+    FROM complete GROUP BY scope, series)
+), book_totals AS (
+  SELECT scope, series, book_number,
+    CAST(COALESCE(SUM(units) FILTER (WHERE channel = 'alc_ebook'), 0) AS BIGINT) AS alc_units,
+    COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'alc_ebook'), 0) AS alc_x,
+    CAST(COALESCE(SUM(units) FILTER (WHERE channel = 'kenp'), 0) AS BIGINT) AS kenp_pages,
+    COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'kenp'), 0) AS kenp_x,
+    CAST(COALESCE(SUM(units) FILTER (WHERE channel = 'pod'), 0) AS BIGINT) AS pod_units,
+    COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'pod'), 0) AS pod_x
+  FROM lifetime GROUP BY scope, series, book_number
+), curve AS (
+  SELECT scope, channel, series, book_number, units, CAST(revenue_x AS DOUBLE) AS revenue, revenue_x, b1,
+    round_even(CAST(units AS DOUBLE) / b1, 4) AS rt_from_1,
+    CASE WHEN prev IS NOT NULL AND prev <> 0 THEN round_even(CAST(units AS DOUBLE) / prev, 4) END AS rt_seq
+  FROM (
+    SELECT *, COUNT(*) OVER s AS n, MAX(CASE WHEN book_number = 1 THEN units END) OVER s AS b1,
+           lag(units) OVER (PARTITION BY scope, channel, series ORDER BY book_number) AS prev
+    FROM lifetime WINDOW s AS (PARTITION BY scope, channel, series)
+  ) WHERE n >= 2 AND b1 > 0
+), value_curve AS (
+  SELECT scope, channel, series, book_number, mv AS marginal_value,
+    CAST(SUM(CAST(mv AS DECIMAL(38,12))) OVER (PARTITION BY scope, channel, series ORDER BY book_number
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_value
+  FROM (SELECT *, round_even(CAST(revenue_x AS DOUBLE) / b1, 6) AS mv FROM curve)
+), roi AS (
+  SELECT r.scope, r.channel, r.series, m.genre, m.subgenre, m.author, r.books,
+    round_even(CAST(r.b1u AS DOUBLE), 2) AS book1_units, round_even(CAST(r.b1r AS DOUBLE), 2) AS book1_revenue,
+    round_even(CAST(r.tot AS DOUBLE), 2) AS total_revenue,
+    CASE WHEN r.b1r > 0 THEN round_even(CAST(r.tot AS DOUBLE) / CAST(r.b1r AS DOUBLE), 2) ELSE 0 END AS multiplier,
+    round_even(CAST(r.tot AS DOUBLE) / r.b1u, 6) AS value_per_reader,
+    COALESCE(round_even(r.avg_rt, 4), 0) AS avg_rt, COALESCE(round_even(r.worst_rt, 4), 0) AS worst_rt
+  FROM (
+    SELECT scope, channel, series, COUNT(*) AS books, MAX(units) FILTER (WHERE book_number = 1) AS b1u,
+      MAX(revenue_x) FILTER (WHERE book_number = 1) AS b1r, SUM(revenue_x) AS tot,
+      AVG(rt_seq) FILTER (WHERE book_number > 1) AS avg_rt, MIN(rt_seq) FILTER (WHERE book_number > 1) AS worst_rt
+    FROM curve GROUP BY scope, channel, series
+  ) r LEFT JOIN metadata m ON m.scope = r.scope AND m.series = r.series
+), channel_monthly AS (
+  SELECT scope, channel, series, sale_month, SUM(revenue) AS revenue_x,
+         CASE WHEN channel = 'kenp' THEN CAST(SUM(units) AS BIGINT) END AS pages
+  FROM scoped GROUP BY scope, channel, series, sale_month
+), overall AS (
+  SELECT o.scope, o.series, m.genre, m.subgenre, m.author, o.books,
+    round_even(CAST(o.t AS DOUBLE), 2) AS total_revenue, round_even(CAST(o.b1 AS DOUBLE), 2) AS book1_revenue,
+    round_even(CAST(o.a AS DOUBLE), 2) AS alc_revenue, round_even(CAST(o.k AS DOUBLE), 2) AS kenp_revenue,
+    round_even(CAST(o.p AS DOUBLE), 2) AS pod_revenue, round_even(CAST(o.t AS DOUBLE) / CAST(o.b1 AS DOUBLE), 2) AS multiplier,
+    CASE WHEN o.t > 0 THEN round_even(CAST(o.a AS DOUBLE) / CAST(o.t AS DOUBLE), 4) ELSE 0 END AS alc_share,
+    CASE WHEN o.t > 0 THEN round_even(CAST(o.k AS DOUBLE) / CAST(o.t AS DOUBLE), 4) ELSE 0 END AS kenp_share,
+    CASE WHEN o.t > 0 THEN round_even(CAST(o.p AS DOUBLE) / CAST(o.t AS DOUBLE), 4) ELSE 0 END AS pod_share
+  FROM (
+    SELECT scope, series, COUNT(*) AS books, SUM(alc_x + kenp_x + pod_x) AS t,
+      MAX(alc_x + kenp_x + pod_x) FILTER (WHERE book_number = 1) AS b1, SUM(alc_x) AS a, SUM(kenp_x) AS k, SUM(pod_x) AS p
+    FROM book_totals GROUP BY scope, series
+  ) o LEFT JOIN metadata m ON m.scope = o.scope AND m.series = o.series
+  WHERE o.books >= 2 AND o.b1 > 0
+), overall_monthly AS (
+  SELECT scope, series, sale_month,
+    CAST(COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'alc_ebook'), 0) AS DOUBLE) AS alc_revenue,
+    CAST(COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'kenp'), 0) AS DOUBLE) AS kenp_revenue,
+    CAST(COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'pod'), 0) AS DOUBLE) AS pod_revenue,
+    CAST(COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'alc_ebook'), 0) + COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'kenp'), 0)
+         + COALESCE(SUM(revenue_x) FILTER (WHERE channel = 'pod'), 0) AS DOUBLE) AS total_revenue
+  FROM channel_monthly GROUP BY scope, series, sale_month
+), scopes AS (SELECT * FROM (VALUES ('Total'), ('GB'), ('US')) AS s(scope)),
+channels AS (SELECT * FROM (VALUES ('alc_ebook'), ('kenp'), ('pod')) AS c(channel))"""
+
+SERIES_PREFIX = f"WITH {_SALES}"
+
+MONTHLY_CHANNEL_SALES_SQL = f"{SERIES_PREFIX} SELECT * FROM monthly"
+SERIES_SALES_SQL = f"{SERIES_PREFIX} SELECT * FROM sales"
+SERIES_METADATA_SQL = f"{SERIES_PREFIX} SELECT * FROM metadata"
+BOOK_CHANNEL_TOTALS_SQL = f"""{SERIES_PREFIX}
+SELECT scope, series, book_number, alc_units, CAST(alc_x AS DOUBLE) AS alc_revenue, kenp_pages, CAST(kenp_x AS DOUBLE) AS kenp_revenue,
+  pod_units, CAST(pod_x AS DOUBLE) AS pod_revenue, CAST(alc_x + kenp_x + pod_x AS DOUBLE) AS total_revenue FROM book_totals"""
+READTHROUGH_CURVE_SQL = f"{SERIES_PREFIX} SELECT scope, channel, series, book_number, units, revenue, rt_from_1, rt_seq FROM curve"
+READER_VALUE_CURVE_SQL = f"{SERIES_PREFIX} SELECT * FROM value_curve"
+CHANNEL_SERIES_ROI_SQL = f"{SERIES_PREFIX} SELECT * FROM roi"
+CHANNEL_MONTHLY_REVENUE_SQL = f"{SERIES_PREFIX} SELECT scope, channel, series, sale_month, CAST(revenue_x AS DOUBLE) AS revenue, pages FROM channel_monthly"
+GENRE_SERIES_STATS_SQL = f"""{SERIES_PREFIX}
+SELECT scope, channel, genre, COUNT(*) AS series_count, AVG(multiplier) AS avg_multiplier, AVG(avg_rt) AS avg_rt,
+  CAST(SUM(CAST(total_revenue AS DECIMAL(38,12))) AS DOUBLE) AS total_revenue
+FROM roi GROUP BY scope, channel, genre"""
+OVERALL_SERIES_ROI_SQL = f"{SERIES_PREFIX} SELECT * FROM overall"
+OVERALL_MONTHLY_REVENUE_SQL = f"{SERIES_PREFIX} SELECT * FROM overall_monthly"
+CHANNEL_SUMMARY_SQL = f"""{SERIES_PREFIX}
+SELECT s.scope, c.channel, COALESCE(a.n, 0) AS series_count, COALESCE(round_even(a.avg_m, 2), 0) AS avg_multiplier,
+  CASE WHEN a.b1 > 0 THEN round_even(CAST(a.t AS DOUBLE) / CAST(a.b1 AS DOUBLE), 2) ELSE 0 END AS weighted_multiplier,
+  COALESCE(round_even(CAST(a.t AS DOUBLE), 2), 0) AS total_revenue, COALESCE(round_even(a.avg_rt, 4), 0) AS avg_rt
+FROM scopes s CROSS JOIN channels c LEFT JOIN (
+  SELECT scope, channel, COUNT(*) AS n, AVG(multiplier) AS avg_m, SUM(CAST(total_revenue AS DECIMAL(38,12))) AS t,
+         SUM(CAST(book1_revenue AS DECIMAL(38,12))) AS b1, AVG(avg_rt) AS avg_rt
+  FROM roi GROUP BY scope, channel
+) a ON a.scope = s.scope AND a.channel = c.channel"""
+PORTFOLIO_SUMMARY_SQL = f"""{SERIES_PREFIX}
+SELECT s.scope, COALESCE(a.n, 0) AS series_count, COALESCE(round_even(a.avg_m, 2), 0) AS avg_multiplier,
+  CASE WHEN a.b1 > 0 THEN round_even(CAST(a.t AS DOUBLE) / CAST(a.b1 AS DOUBLE), 2) ELSE 0 END AS weighted_multiplier,
+  COALESCE(round_even(a.med, 2), 0) AS median_multiplier, COALESCE(round_even(CAST(a.t AS DOUBLE), 2), 0) AS total_revenue
+FROM scopes s LEFT JOIN (
+  SELECT scope, COUNT(*) AS n, AVG(multiplier) AS avg_m, SUM(CAST(total_revenue AS DECIMAL(38,12))) AS t,
+         SUM(CAST(book1_revenue AS DECIMAL(38,12))) AS b1, median(multiplier) AS med
+  FROM overall GROUP BY scope
+) a ON a.scope = s.scope"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, Settings
 from quire.functions.exprs import ratio
-from quire.operators.campaigns import sum_measures
+from quire.operators.campaigns import FACT_CTES, NINE_SUMS_SQL, sum_measures
 
 WEEK_KEYS = ["title", "edition_id", "territory", "date_start"]
 BOOK_KEYS = ["title", "edition_id", "territory"]
@@ -122,3 +122,44 @@ def weekly_report(fact: DataFrame, as_of: dt.date, end: dt.date | None = None, s
     active = recently_active_editions(fact, as_of)
     rows = fact.join(active, "edition_id", "left_semi")
     return weekly_totals(week_window(rows, end), settings)
+
+
+# Reference SQL (DuckDB, report date 2025-01-01, so the week is 2024-12-25 to 2024-12-31) used by the tests.
+
+_WEEK = """week AS (
+  SELECT title, edition_id, territory, date_start, {sums}
+  FROM fact WHERE date_start BETWEEN DATE '2024-12-25' AND DATE '2024-12-31'
+  GROUP BY title, edition_id, territory, date_start
+)""".replace("{sums}", NINE_SUMS_SQL)
+
+WEEK_WINDOW_SQL = f"WITH {FACT_CTES}, {_WEEK} SELECT * FROM week"
+WEEKLY_DAILY_KPIS_SQL = f"""WITH {FACT_CTES}, {_WEEK}
+SELECT title, edition_id, territory, date_start, CAST(spend AS DOUBLE) AS spend, clicks, impressions,
+  CASE WHEN clicks <> 0 THEN CAST(spend AS DOUBLE) / clicks ELSE 0 END AS cpc,
+  CASE WHEN impressions <> 0 THEN CAST(clicks AS DOUBLE) / impressions * 100 ELSE 0 END AS ctr,
+  ebook_units, paperback_units, kenp, CAST(ebook_revenue + paperback_revenue + kenp_revenue AS DOUBLE) AS revenue,
+  CAST(0.5 * (ebook_revenue + paperback_revenue + kenp_revenue) AS DOUBLE) AS pub_rev,
+  CAST(0.5 * (ebook_revenue + paperback_revenue + kenp_revenue) - spend AS DOUBLE) AS profit
+FROM week"""
+
+_TOTALS = """totals AS (
+  SELECT title, edition_id, territory, days, first_day, last_day, CAST(s AS DOUBLE) AS spend, clicks, impressions,
+    ebook_units, paperback_units, kenp, CAST(rv AS DOUBLE) AS revenue,
+    CASE WHEN clicks <> 0 THEN CAST(s AS DOUBLE) / clicks ELSE 0 END AS avg_cpc,
+    CASE WHEN impressions <> 0 THEN CAST(clicks AS DOUBLE) / impressions * 100 ELSE 0 END AS avg_ctr,
+    CAST(0.5 * rv AS DOUBLE) AS publisher_rev, CAST(0.5 * rv - s AS DOUBLE) AS gross_profit
+  FROM (
+    SELECT title, edition_id, territory, COUNT(DISTINCT date_start) AS days, MIN(date_start) AS first_day, MAX(date_start) AS last_day,
+      SUM(spend) AS s, CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(impressions) AS BIGINT) AS impressions,
+      CAST(SUM(ebook_units) AS BIGINT) AS ebook_units, CAST(SUM(paperback_units) AS BIGINT) AS paperback_units,
+      CAST(SUM(kenp) AS BIGINT) AS kenp, SUM(ebook_revenue + paperback_revenue + kenp_revenue) AS rv
+    FROM week GROUP BY title, edition_id, territory
+  ) WHERE days >= 2
+)"""
+
+WEEKLY_TOTALS_SQL = f"WITH {FACT_CTES}, {_WEEK}, {_TOTALS} SELECT * FROM totals"
+RECENTLY_ACTIVE_EDITIONS_SQL = f"""WITH {FACT_CTES}
+SELECT DISTINCT edition_id FROM fact WHERE date_start = DATE '2024-12-31' AND spend > 0 AND edition_id IS NOT NULL"""
+WEEKLY_REPORT_SQL = f"""WITH {FACT_CTES}, {_WEEK}, {_TOTALS}
+SELECT * FROM totals WHERE edition_id IN (
+  SELECT edition_id FROM fact WHERE date_start = DATE '2024-12-31' AND spend > 0 AND edition_id IS NOT NULL)"""

@@ -140,6 +140,25 @@ def test_budget_action_one_market(spark):
     assert (r.spending, r.action, r.focus) == (1, "expand", "US")
 
 
+def test_cpc_alerts(spark):
+    keys = "title string, edition_id long, genre string, subgenre string, territory string"
+    # Book b spends in both markets; book c has no benchmark in US and a NULL benchmark mean in GB; book d spends in one market.
+    kpis = spark.createDataFrame(
+        [("b", 1, "G", "S", "GB", 10.0, 2.0), ("b", 1, "G", "S", "US", 10.0, 1.2),
+         ("c", 2, "G", None, "GB", 5.0, 0.5), ("c", 2, "G", None, "US", 5.0, 0.1),
+         ("d", 3, "G", "S", "GB", 5.0, 9.0)],
+        keys + ", spend double, cpc double",
+    ).withColumn("profit", F.lit(1.0)).withColumn("ad_pct", F.lit(1.0))
+    matched = spark.createDataFrame(
+        [("b", 1, "G", "S", "GB", "subgenre", 1.0), ("b", 1, "G", "S", "US", "subgenre", 1.0),
+         ("c", 2, "G", None, "GB", "genre", None), ("c", 2, "G", None, "US", "none", None),
+         ("d", 3, "G", "S", "GB", "subgenre", 1.0), ("d", 3, "G", "S", "US", "subgenre", 1.0)],
+        keys + ", tier string, avg_cpc double",
+    )
+    got = {(r.title, r.territory): (r.cpc, r.bench_cpc, r.matched) for r in C.cpc_alerts(kpis, matched, C.budget_action(kpis)).collect()}
+    assert got == {("b", "GB"): (2.0, 1.0, True), ("c", "US"): (0.1, 0.0, False)}
+
+
 def test_weekly_totals_ratio_of_sums(spark):
     fact = _fact_rows(spark, [(1, "GB", D(2024, 1, 29), "10", 10, "G"), (1, "GB", D(2024, 1, 30), "10", 40, "G"),
                               (2, "GB", D(2024, 1, 30), "10", 40, "G")])
