@@ -10,7 +10,7 @@ from quire.operators import attribution as A
 from quire.operators import quality as Q
 from quire.plans.campaigns import ad_sales_fact
 from quire.sources.catalog import read_sources
-from quire.sources.sinks import replace_days, write_table
+from quire.sources.sinks import cluster_for_write, replace_days, write_table
 
 
 def ingest_ad_rows(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -59,7 +59,7 @@ def run_ingest_daily_sales(spark: SparkSession, source_dir: str, sales_path: str
     """Writes usable sales rows partitioned by channel and day, and rejects to quarantine."""
     rows = ingest_daily_sales(spark, source_dir, settings)
     usable = rows.where(F.col("reason").isNull()).drop("reason")
-    usable.repartition("channel", "sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    cluster_for_write(usable, "channel", "sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "channel", "sale_date"
     ).parquet(sales_path)
     write_table(rows.where(F.col("reason").isNotNull()), quarantine_path)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 def replace_days(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
     """Overwrites the partitions of ``path`` that occur in ``df``.
 
-    Rows are clustered by the partition columns first, so each day is written
-    by one task as one file instead of one file per input task.
+    Rows are clustered by the partition columns first (``cluster_for_write``),
+    so a day is written as a few files rather than one file per input task.
     """
     cols = list(partition_cols) or ["date_start"]
     (
-        df.repartition(*cols)
+        cluster_for_write(df, *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -27,6 +27,16 @@ def replace_days(df: DataFrame, path: str, *partition_cols: str, fmt: str = "par
     )
 
 
+def cluster_for_write(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Groups rows by their output partition before a partitioned write.
+
+    A rebalance (not a plain repartition) lets adaptive execution split a day
+    that holds a large share of all rows over several tasks and files, and
+    merge small days, so one hot partition value never lands in one task.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def write_table(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Writes a whole table (or appends), optionally partitioned."""
     writer = df.write.mode(mode).format(fmt)

@@ -25,7 +25,7 @@ from quire.config import DEFAULT, Settings
 from quire.operators.attribution import build_ad_sales
 from quire.sources.catalog import Sources
 from quire.sources.schemas import AD_ROWS
-from quire.sources.sinks import replace_days
+from quire.sources.sinks import cluster_for_write, replace_days
 
 # Landed ad rows: the raw columns plus the two partition columns.
 LANDED = T.StructType(AD_ROWS.fields + [T.StructField("ad_day", T.DateType()), T.StructField("batch_id", T.LongType())])
@@ -70,7 +70,7 @@ def incremental_ad_sales(
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("ad_day", F.to_date("date_start")).withColumn("batch_id", F.lit(batch_id))
         (
-            rows.repartition("ad_day")
+            cluster_for_write(rows, "ad_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ad_day", "batch_id")
