@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, Settings
+from quire.functions.materialize import materialize
 from quire.operators import attribution as A
 from quire.operators import quality as Q
 from quire.plans.campaigns import ad_sales_fact
@@ -56,8 +57,12 @@ def run_ingest_ad_rows(spark: SparkSession, source_dir: str, clean_path: str, qu
 
 
 def run_ingest_daily_sales(spark: SparkSession, source_dir: str, sales_path: str, quarantine_path: str, settings: Settings = DEFAULT) -> None:
-    """Writes usable sales rows partitioned by channel and day, and rejects to quarantine."""
-    rows = ingest_daily_sales(spark, source_dir, settings)
+    """Writes usable sales rows partitioned by channel and day, and rejects to quarantine.
+
+    The validated rows feed both writes, so they are stored once and read back
+    rather than scanning and deduplicating the feeds twice.
+    """
+    rows = materialize(ingest_daily_sales(spark, source_dir, settings), "ingested_sales")
     usable = rows.where(F.col("reason").isNull()).drop("reason")
     cluster_for_write(usable, "channel", "sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "channel", "sale_date"

@@ -52,3 +52,21 @@ def test_replace_days_keeps_other_days_and_is_idempotent(spark, scratch):
     replace_days(new.where("false"), path, "d")
     got = sorted((str(r.d), r.x) for r in spark.read.parquet(path).collect())
     assert got == [("2024-01-01", 1), ("2024-01-02", 20), ("2024-01-02", 21)]
+
+
+def test_ingest_writer_round_trips_usable_and_rejected_rows(spark, data_dir, scratch):
+    from quire.plans.quality import ingest_daily_sales, run_ingest_daily_sales
+
+    src = f"{data_dir}/odd"
+    sales, quarantine = f"{scratch}/sales", f"{scratch}/quarantine"
+    run_ingest_daily_sales(spark, src, sales, quarantine)
+    run_ingest_daily_sales(spark, src, sales, quarantine)
+    expected = ingest_daily_sales(spark, src)
+    cols = [c for c in expected.columns if c != "reason"]
+    stored = spark.read.parquet(sales).select(*cols)
+    usable = expected.where(F.col("reason").isNull()).select(*cols)
+    assert stored.count() == usable.count()
+    assert stored.exceptAll(usable).count() == 0 and usable.exceptAll(stored).count() == 0
+    rejected = spark.read.parquet(quarantine).select(*expected.columns)
+    wanted = expected.where(F.col("reason").isNotNull())
+    assert rejected.exceptAll(wanted).count() == 0 and wanted.exceptAll(rejected).count() == 0
