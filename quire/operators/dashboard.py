@@ -15,40 +15,80 @@ from quire.functions.ranking import ordered_row_number
 from quire.operators.series import ALC, SERIES_PREFIX
 
 LEADERBOARD_COLUMNS = ["series", "genre", "author", "books", "multiplier", "value_per_reader", "avg_rt", "total_revenue"]
+# Columns of the all-channel leaderboard. Sort keys are shared with the channel
+# leaderboard by name (multiplier, total_revenue, books, ...), so a chosen sort
+# carries over when the dashboard switches between a channel and all channels.
+OVERALL_LEADERBOARD_COLUMNS = [
+    "series", "genre", "author", "books", "multiplier", "total_revenue", "book1_revenue",
+    "alc_revenue", "kenp_revenue", "pod_revenue", "alc_share", "kenp_share", "pod_share",
+]
 
 
-def _leaderboard_order() -> list[Column]:
+def _leaderboard_order(rows: DataFrame, sort: str = "multiplier", descending: bool = True) -> list[Column]:
+    """The chosen sort column (text ignoring case, missing text as '' and missing numbers as 0), then the series name.
+
+    The name tie-break (case-insensitive, then exact) makes the order total, so
+    ranks are stable from run to run.
+    """
+    if sort not in rows.columns:
+        raise ValueError(f"unknown sort column {sort!r}; expected one of {rows.columns}")
+    is_text = isinstance(rows.schema[sort].dataType, T.StringType)
+    key = F.lower(F.coalesce(F.col(sort), F.lit(""))) if is_text else F.coalesce(F.col(sort).cast("double"), F.lit(0.0))
     return [
-        F.coalesce(F.col("multiplier"), F.lit(0.0)).desc(),
+        key.desc() if descending else key.asc(),
         F.lower(F.col("series")).asc(),
         F.col("series").asc(),
     ]
 
 
-def _leaderboard_rows(roi: DataFrame, scope: str, channel: str, genre: str | None, min_books: int) -> DataFrame:
-    rows = roi.where((F.col("scope") == scope) & (F.col("channel") == channel) & (F.col("books") >= min_books))
+def _leaderboard_rows(roi: DataFrame, scope: str, channel: str | None, genre: str | None, min_books: int) -> DataFrame:
+    rows = roi.where((F.col("scope") == scope) & (F.col("books") >= min_books))
+    if channel is not None:
+        rows = rows.where(F.col("channel") == channel)
     if genre is not None:
         rows = rows.where(F.col("genre") == genre)
     return rows
 
 
+def _ranked(rows: DataFrame, columns: list[str], sort: str, descending: bool) -> DataFrame:
+    rows = rows.select(*columns)
+    return ordered_row_number(rows, _leaderboard_order(rows, sort, descending), "rank").select("rank", *columns)
+
+
 def series_leaderboard(
-    roi: DataFrame, scope: str = "Total", channel: str = ALC, genre: str | None = None, min_books: int = 2
+    roi: DataFrame,
+    scope: str = "Total",
+    channel: str = ALC,
+    genre: str | None = None,
+    min_books: int = 2,
+    sort: str = "multiplier",
+    descending: bool = True,
 ) -> DataFrame:
-    """Series of one scope and channel ranked by multiplier (missing as 0), then name.
+    """Series of one scope and channel ranked by a chosen column (multiplier, descending, by default).
 
-    Ranks run 1, 2, 3 without gaps; the numbering is a distributed sort, not a
-    single-task window.
+    Text columns compare ignoring case and missing numbers count as 0; the
+    series name breaks ties. Ranks run 1, 2, 3 without gaps; the numbering is a
+    distributed sort, not a single-task window.
     """
-    rows = _leaderboard_rows(roi, scope, channel, genre, min_books).select(*LEADERBOARD_COLUMNS)
-    ranked = ordered_row_number(rows, _leaderboard_order(), "rank")
-    return ranked.select("rank", *LEADERBOARD_COLUMNS)
+    return _ranked(_leaderboard_rows(roi, scope, channel, genre, min_books), LEADERBOARD_COLUMNS, sort, descending)
+
+
+def overall_leaderboard(
+    overall: DataFrame,
+    scope: str = "Total",
+    genre: str | None = None,
+    min_books: int = 2,
+    sort: str = "multiplier",
+    descending: bool = True,
+) -> DataFrame:
+    """The all-channel list: series of one scope from the all-channel multipliers, ranked like ``series_leaderboard``."""
+    return _ranked(_leaderboard_rows(overall, scope, None, genre, min_books), OVERALL_LEADERBOARD_COLUMNS, sort, descending)
 
 
 def top_series(roi: DataFrame, scope: str = "Total", channel: str = ALC, genre: str | None = None, min_books: int = 2) -> DataFrame:
     """The first leaderboard series (a top-1 report: the limit is the feature)."""
     rows = _leaderboard_rows(roi, scope, channel, genre, min_books)
-    return rows.orderBy(*_leaderboard_order()).limit(1).select("series")
+    return rows.orderBy(*_leaderboard_order(rows)).limit(1).select("series")
 
 
 def genre_facets(roi: DataFrame, overall: DataFrame) -> DataFrame:
@@ -188,6 +228,11 @@ _BOARD = """board AS (
   FROM roi WHERE scope = 'Total' AND channel = 'alc_ebook' AND books >= 2
 )"""
 SERIES_LEADERBOARD_SQL = f"{SERIES_PREFIX}, {_BOARD} SELECT * FROM board"
+OVERALL_LEADERBOARD_SQL = f"""{SERIES_PREFIX}
+SELECT row_number() OVER (ORDER BY COALESCE(multiplier, 0) DESC, lower(series), series) AS rank,
+  series, genre, author, books, multiplier, total_revenue, book1_revenue, alc_revenue, kenp_revenue, pod_revenue,
+  alc_share, kenp_share, pod_share
+FROM overall WHERE scope = 'Total' AND books >= 2"""
 GENRE_FACETS_SQL = f"""{SERIES_PREFIX}
 SELECT DISTINCT scope, channel, genre FROM (SELECT scope, channel, genre FROM roi UNION ALL SELECT scope, 'overall', genre FROM overall)
 WHERE genre IS NOT NULL AND genre <> ''"""

@@ -176,6 +176,11 @@ def series_leaderboard(spark: SparkSession, source_dir: str, settings: Settings
     return D.series_leaderboard(_run(spark, source_dir, settings).roi)
 
 
+def overall_leaderboard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Dashboard list of series across all channels for scope Total, two books or more, by multiplier."""
+    return D.overall_leaderboard(_run(spark, source_dir, settings).overall)
+
+
 def genre_facets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Genres offered as dashboard filters."""
     run = _run(spark, source_dir, settings)

@@ -246,3 +246,55 @@ def test_portfolio_summary(spark):
     r = {x.scope: x for x in S.portfolio_summary(overall).collect()}
     assert (r["Total"].avg_multiplier, r["Total"].median_multiplier, r["Total"].weighted_multiplier) == (3.0, 3.0, 3.5)
     assert r["GB"].series_count == 0 and r["GB"].median_multiplier == 0.0
+
+
+def _board_rows(spark):
+    # Made-up series: NULL multipliers, names differing only in case, ties and a NULL genre.
+    rows = [
+        ("Total", "alc_ebook", "beta", "Fantasy", "A", 3, 2.5, 1.0, 0.5, 100.0),
+        ("Total", "alc_ebook", "Alpha", "Fantasy", "B", 2, None, 2.0, 0.4, 50.0),
+        ("Total", "alc_ebook", "alpha", "Crime", "C", 4, 2.5, None, 0.6, 70.0),
+        ("Total", "alc_ebook", "Gamma", None, None, 2, 0.0, 0.5, None, None),
+        ("Total", "alc_ebook", "delta", "Crime", "d", 1, 9.0, 3.0, 0.9, 10.0),
+        ("Total", "kenp", "beta", "Fantasy", "A", 3, 4.0, 1.0, 0.5, 100.0),
+        ("GB", "alc_ebook", "beta", "Fantasy", "A", 3, 1.0, 1.0, 0.5, 100.0),
+    ]
+    schema = (
+        "scope string, channel string, series string, genre string, author string, books long, multiplier double, "
+        "value_per_reader double, avg_rt double, total_revenue double"
+    )
+    return rows, spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("sort", ["multiplier", "series", "author", "total_revenue", "books"])
+@pytest.mark.parametrize("descending", [True, False])
+def test_leaderboard_sort_matches_brute_force(spark, sort, descending):
+    from quire.operators.dashboard import LEADERBOARD_COLUMNS, series_leaderboard
+
+    rows, df = _board_rows(spark)
+    cols = ["scope", "channel", *LEADERBOARD_COLUMNS]
+    picked = [dict(zip(cols, r)) for r in rows if r[0] == "Total" and r[1] == "alc_ebook" and r[5] >= 2]
+
+    def key(r):
+        v = r[sort]
+        if sort in ("series", "genre", "author"):
+            return (v or "").lower()
+        return 0.0 if v is None else float(v)
+
+    # Stable sorts, last key first: name exactly, then name ignoring case, then the chosen column.
+    expected = sorted(picked, key=lambda r: r["series"])
+    expected = sorted(expected, key=lambda r: r["series"].lower())
+    expected = sorted(expected, key=key, reverse=descending)
+    got = series_leaderboard(df, sort=sort, descending=descending).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, len(picked) + 1))
+    assert [r["series"] for r in got] == [r["series"] for r in expected]
+
+
+def test_leaderboard_genre_filter_and_unknown_sort(spark):
+    from quire.operators.dashboard import series_leaderboard
+
+    _, df = _board_rows(spark)
+    got = [r["series"] for r in series_leaderboard(df, genre="Fantasy").orderBy("rank").collect()]
+    assert got == ["beta", "Alpha"]
+    with pytest.raises(ValueError):
+        series_leaderboard(df, sort="no_such_column")

@@ -71,6 +71,7 @@ CASES = {
     "channel_summary": (series.channel_summary, series_ops.CHANNEL_SUMMARY_SQL),
     "portfolio_summary": (series.portfolio_summary, series_ops.PORTFOLIO_SUMMARY_SQL),
     "series_leaderboard": (series.series_leaderboard, dashboard_ops.SERIES_LEADERBOARD_SQL),
+    "overall_leaderboard": (series.overall_leaderboard, dashboard_ops.OVERALL_LEADERBOARD_SQL),
     "genre_facets": (series.genre_facets, dashboard_ops.GENRE_FACETS_SQL),
     "series_detail": (series.series_detail, dashboard_ops.SERIES_DETAIL_SQL),
     "revenue_trend": (series.revenue_trend, dashboard_ops.REVENUE_TREND_SQL),
