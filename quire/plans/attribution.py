@@ -39,6 +39,15 @@ def _fact(spark: SparkSession, source_dir: str, start, end, settings: Settings)
     )
 
 
+def ad_sales_range(spark: SparkSession, source_dir: str, start, end, settings: Settings = DEFAULT) -> DataFrame:
+    """The attribution rows of ad days ``start`` to ``end`` (inclusive).
+
+    Crediting never crosses days, so these are the same rows the full table
+    holds for those days; the range is pushed into the raw scans.
+    """
+    return _fact(spark, source_dir, start, end, settings)
+
+
 def build_ad_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The attribution rows of yesterday (the day before ``settings.as_of``)."""
     day = settings.yesterday

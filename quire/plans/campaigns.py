@@ -7,6 +7,7 @@ what the stored table holds after daily runs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from quire.config import DEFAULT, Settings
 from quire.functions.materialize import materialize
 from quire.operators import campaigns as C
 from quire.operators import weekly as K
-from quire.plans.attribution import backfill_ad_sales
+from quire.plans.attribution import ad_sales_range, backfill_ad_sales
 from quire.sources.sinks import write_table
 
 
@@ -80,6 +81,17 @@ def ad_sales_fact(spark: SparkSession, source_dir: str, settings: Settings = DEF
     return materialize(backfill_ad_sales(spark, source_dir, settings), "ad_sales")
 
 
+def week_fact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The ad-sales fact of the report week and the working-day lookback only, stored once.
+
+    The weekly report reads no other day, so the raw feeds are scanned for
+    these days alone instead of deriving the whole history.
+    """
+    end = settings.yesterday
+    start = min([end - dt.timedelta(days=6), *K.lookback_days(settings.as_of)])
+    return materialize(ad_sales_range(spark, source_dir, start, end, settings), "ad_sales_week")
+
+
 def _run(spark: SparkSession, source_dir: str, settings: Settings) -> CampaignRun:
     return CampaignRun(ad_sales_fact(spark, source_dir, settings), settings)
 
@@ -149,7 +161,7 @@ def run_campaign_scorecards(fact: DataFrame, target_path: str, settings: Setting
 
 def week_window(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Seven days of measures per title, edition, territory and day, ending yesterday."""
-    return K.week_window(ad_sales_fact(spark, source_dir, settings), settings.yesterday)
+    return K.week_window(week_fact(spark, source_dir, settings), settings.yesterday)
 
 
 def weekly_daily_kpis(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -164,12 +176,12 @@ def weekly_totals(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 def recently_active_editions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Editions with spend in the working-day lookback of the report date."""
-    return K.recently_active_editions(ad_sales_fact(spark, source_dir, settings), settings.as_of)
+    return K.recently_active_editions(week_fact(spark, source_dir, settings), settings.as_of)
 
 
 def weekly_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The weekly table sent to editors: week totals of recently active books."""
-    return K.weekly_report(ad_sales_fact(spark, source_dir, settings), settings.as_of, settings=settings)
+    return K.weekly_report(week_fact(spark, source_dir, settings), settings.as_of, settings=settings)
 
 
 def run_weekly_reports(fact: DataFrame, target_path: str, settings: Settings = DEFAULT) -> None:

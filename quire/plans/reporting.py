@@ -13,7 +13,7 @@ from quire.config import DEFAULT, Settings
 from quire.operators import reporting as R
 from quire.operators import weekly as K
 from quire.plans.attribution import run_daily_attribution
-from quire.plans.campaigns import CampaignRun, ad_sales_fact
+from quire.plans.campaigns import CampaignRun, ad_sales_fact, week_fact
 from quire.plans.launch import LaunchRun
 from quire.sources.catalog import read_sources
 from quire.sources.sinks import read_table, write_table
@@ -45,7 +45,7 @@ def _reports(spark: SparkSession, source_dir: str, fact: DataFrame, settings: Se
 
 def format_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The weekly report with display strings for money, counts, percents, dates and titles."""
-    fact = ad_sales_fact(spark, source_dir, settings)
+    fact = week_fact(spark, source_dir, settings)
     return R.format_report(K.weekly_report(fact, settings.as_of, settings=settings), WEEKLY_FORMATS)
 
 

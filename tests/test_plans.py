@@ -41,3 +41,18 @@ def test_daily_run_prunes_by_date_at_the_scan(spark, data_dir):
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block]
     pushed = "\n".join(line for block in scans for line in block.splitlines() if "PushedFilters" in line)
     assert "date_start" in pushed and "royalty_date" in pushed and "read_date" in pushed
+
+
+@pytest.mark.parametrize("as_of", ["2024-12-30", "2025-01-01", "2024-12-28"], ids=["monday", "wednesday", "saturday"])
+def test_weekly_report_from_week_days_equals_full_history(spark, data_dir, as_of):
+    import datetime as dt
+
+    from quire.config import Settings
+    from quire.operators import weekly
+
+    src = f"{data_dir}/sf0.01"
+    settings = Settings(as_of=dt.date.fromisoformat(as_of))
+    narrow = campaigns.weekly_report(spark, src, settings)
+    full = weekly.weekly_report(campaigns.ad_sales_fact(spark, src, settings), settings.as_of, settings=settings)
+    assert narrow.count() == full.count()
+    assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
