@@ -14,7 +14,7 @@ QUERIES = [
     campaigns.benchmark_signals, campaigns.campaign_recommendations, campaigns.cpc_alerts, campaigns.weekly_report,
     campaigns.weekly_daily_kpis, launch.launch_scorecard, launch.market_percentiles, launch.metric_health,
     launch.percentile_bands, launch.launch_backfill_scorecards, series.channel_series_roi, series.overall_series_roi,
-    series.portfolio_summary, series.channel_summary, series.series_leaderboard, series.series_detail,
+    series.portfolio_summary, series.channel_summary, series.series_leaderboard, series.overall_leaderboard, series.series_detail,
     series.revenue_trend, series.genre_facets, series.series_dashboard_export, reporting.delivery_manifest,
     reporting.format_report,
 ]
