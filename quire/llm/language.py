@@ -28,6 +28,8 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 TEXTS_PER_LANGUAGE = 1_000
+#: The most frequent languages are learned, up to this number.
+MAX_LANGUAGES = 500
 WINDOWS_PER_TEXT = 3
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -123,8 +125,8 @@ def _sample_windows(text: str | None) -> bytes:
 def fit_language_model(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ByteConvolutions:
     """Trains on labelled documents outside the held-out fold, about equally many of each language."""
     labelled = docs.where(~in_held_out_fold() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    drawn = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003) * per_language / F.col("_n"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "lang").limit(MAX_LANGUAGES)
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003) * per_language / F.col("_n"))
     sample = map_texts(drawn, lambda texts: ((_sample_windows(t),) for t in texts), "windows binary", keep=("lang",)).toPandas()
     sample = sample.sort_values(["lang", "windows"])
     model = ByteConvolutions(sorted(sample["lang"].unique()))

@@ -55,17 +55,22 @@ def file_keys(fingerprint: Column, max_distance: int, segments: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(i), fingerprint.bitwiseAND(F.lit(mask))) for i, mask in enumerate(chosen)))
 
 
-def near_components(items: DataFrame, max_distance: int, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def near_components(
+    items: DataFrame, max_distance: int, near: Callable[[Column, Column], Column],
+    confirm_with: Callable[[DataFrame], Callable[[DataFrame], DataFrame]] | None = None, segments: int | None = None,
+) -> DataFrame:
     """(node, component) of items that are near another one.
 
     ``items`` has a unique ``id`` and a long ``fp``. ``near(fp, fp)`` tests two
-    fingerprints; ``confirm`` may then drop candidate links (columns a, b).
+    fingerprints. ``confirm_with`` gets all filed items and returns a function that
+    drops wrong links (columns a, b). The number of segments follows the number of
+    items unless given.
     """
-    confirm = confirm or (lambda links: links)
-    segments = segments_for(items.count(), max_distance)
+    segments = segments or segments_for(items.count(), max_distance)
     filed = items.select(F.explode(file_keys(F.col("fp"), max_distance, segments)).alias("key"), "id", "fp")
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     filed = materialize(filed.join(shared, "key", "left_semi"), "filed")
+    confirm = confirm_with(filed) if confirm_with else lambda links: links
 
     def links(pairs: DataFrame) -> DataFrame:
         return materialize(confirm(pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()), "near")

@@ -155,6 +155,15 @@ def score_quality(docs: DataFrame, model: PositiveUnlabelledNet, min_score: floa
     )
 
 
+def keep_good(docs: DataFrame, model: PositiveUnlabelledNet, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that score at least ``min_score``, with all their columns."""
+
+    def good(texts: list) -> list[tuple]:
+        return [(bool(s >= min_score),) for s in model.score(np.stack([text_features(t) for t in texts]))]
+
+    return map_texts(docs, good, "_good boolean", keep=tuple(docs.columns)).where("_good").drop("_good")
+
+
 def classify_documents(spark: SparkSession, location: str) -> DataFrame:
     """Quality score and class of all documents."""
     docs = read_corpus(spark, location, "documents", "doc_id", "text")

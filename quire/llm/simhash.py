@@ -74,6 +74,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_distan
     return prints.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group, with all its columns.
+
+    Rows that repeat that document's id are the same document: one of them stays.
+    """
+    groups = near_duplicate_groups(docs, size, max_distance)
+    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays")).distinct()
+    return docs.dropDuplicates(["doc_id"]).join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
+
+
 def group_documents(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprint and near-duplicate group of all documents."""
     return near_duplicate_groups(read_corpus(spark, location, "documents", "doc_id", "text"))
