@@ -50,17 +50,41 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def ids(self, texts: list) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        chunks = [self._chunks(t) for t in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {"": b""}
-        new = list(set().union(*chunks) - self.known.keys())
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
+        new = set().union(*chunks) - self.known.keys()
+        # A word and a single mark after it never share a token.
+        marked = {c for c in new if c[-1] in ".,;:!?" and c[:-1].isalpha() and c.isascii()}
+        self._learn((new - marked) | ({part for c in marked for part in (c[:-1], c[-1])} - self.known.keys()))
+        for chunk in marked:
+            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
         return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
 
+    @staticmethod
+    def _chunks(text: str | None) -> list[str]:
+        # The tokenizer ignores case, but for the names of special tokens.
+        text = text or ""
+        plain = text if "<|" in text else text.encode().lower().decode()
+        return plain.replace("\n", " ").split(" ")
+
+    def _learn(self, new: set[str]) -> None:
+        """Words are encoded many at a time: each ends with the only token that ends a word."""
+        words = [c for c in new if c.isascii() and c.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if len(ids) else []
+        if len(ends) == len(words):
+            self.known.update(zip(words, (ids[a:b].tobytes() for a, b in zip([0, *ends], ends))))
+            new = new - self.known.keys()
+        rest = list(new)
+        for chunk, encoding in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
+
 
 def cut_into_pieces(ids: bytes, capacity: int) -> list[dict]:
     """Pieces of at most ``capacity`` ids, each with its place and checksum."""

@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.materialize import materialize, scratch_path
+from quire.functions.materialize import materialize, working_path
 from quire.llm.tables import read_corpus
 
 ARCHIVE_BYTES = 16 << 20
@@ -166,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     rows = pages.join(find_revisits(pages).withColumnRenamed("page_id", "_revisit"), F.col("page_id") == F.col("_revisit"), "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), payload).alias("payload"), F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("digest"), "refers_to"
     )
-    parts = max(1, pages.rdd.getNumPartitions())
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A fixed number of partitions and a fixed order: a repeated task meets the same rows.
     rows = rows.repartition(parts, "page_id").sortWithinPartitions("page_id", "digest", "url")
 
@@ -224,8 +224,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, location: str) -> DataFrame:
     """Writes all pages as archives into a new shared folder and returns what the reader finds there."""
-    folder = scratch_path(spark, "warc")
-    if folder is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = working_path(spark, "warc")
     write_archives(read_corpus(spark, location, "pages", "page_id", "url", "html"), folder)
     return read_archives(spark, folder).drop("payload")
