@@ -60,12 +60,10 @@ def territory_of(marketplace: str | Column, settings: Settings = DEFAULT) -> Col
 def parse_whole_number(raw: str | Column) -> Column:
     """Hand-typed id text to a long: thousands commas removed, ``1153.0`` accepted.
 
-    Anything that is not a whole number (``n/a``, empty, ``12.5``) becomes NULL.
-    The text goes through a decimal because ``try_cast('1153.0' AS BIGINT)`` is NULL.
+    Anything else (``n/a``, empty, ``12.5``, ``1e5``) becomes NULL.
     """
-    cleaned = F.regexp_replace(col(raw), ",", "")
-    as_dec = cleaned.try_cast(T.DecimalType(38, 6))
-    return F.when(as_dec == F.floor(as_dec), as_dec.try_cast(T.LongType()))
+    whole = F.regexp_extract(F.regexp_replace(col(raw), ",", ""), r"^\s*([+-]?\d+)(\.0*)?\s*$", 1)
+    return F.when(whole != "", whole.try_cast(T.LongType()))
 
 
 def first_number(text: str | Column) -> Column:

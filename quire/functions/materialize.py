@@ -10,6 +10,7 @@ frame is persisted instead.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -37,6 +38,17 @@ def scratch_path(spark: SparkSession, name: str) -> str | None:
     return f"{root.rstrip('/')}/quire-{name}-{uuid.uuid4().hex}"
 
 
+def working_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for files that a job writes and reads back.
+
+    It lies in the shared checkpoint folder; a session without one, as on a single
+    machine, gets a temporary one first.
+    """
+    if checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-"))
+    return scratch_path(spark, name)
+
+
 def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     """Computes ``df`` once and returns a frame that reads the stored result."""
     spark = df.sparkSession

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions.materialize import materialize
+
 
 def _value_counts(df: DataFrame, group_cols: list[str], value_col: str, buckets: int) -> DataFrame:
     vals = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -79,11 +81,14 @@ def ordered_row_number(df: DataFrame, order: list[Column], name: str = "rank", p
     """Numbers all rows 1..n in ``order`` (which should be a total order)."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    # Stored once: rows and offsets must see the same partition edges, and those come
+    # from a sample that differs between two runs of the same plan.
+    tagged = materialize(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ranked",
     )
     # One row per partition: a bound fixed by the partition count.
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

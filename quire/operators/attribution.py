@@ -168,10 +168,11 @@ def advertised_rows(
     end: dt.date | None = None,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
-    """Rows of the three feeds whose product is advertised, with ``_kind`` (asin or isbn).
+    """Daily sums of advertised products in the three feeds, with ``_kind`` (asin or isbn).
 
-    One semi-join of the unioned feeds against the advertised key set, so the
-    feeds are filtered before any aggregate shuffles them.
+    The feeds are summed per product, day and territory before the semi-join with
+    the advertised products shuffles them, so a product with a tenth of all rows
+    reaches the join as a few rows a day.
     """
     rows = channel_rows(
         _restrict_days(ebook, "royalty_date", start, end),
@@ -179,7 +180,10 @@ def advertised_rows(
         _restrict_days(paperback, "royalty_date", start, end),
         settings,
     ).withColumn("_kind", F.when(F.col("channel") == PAPERBACK, F.lit("isbn")).otherwise(F.lit("asin")))
-    return rows.join(product_keys(identifiers), ["_kind", "product"], "left_semi")
+    sums = rows.groupBy("_kind", "channel", "product", "sale_date", "territory").agg(
+        F.sum("units").alias("units"), money(F.sum("royalty")).alias("royalty")
+    )
+    return sums.join(product_keys(identifiers), ["_kind", "product"], "left_semi")
 
 
 def daily_channel_sales(
@@ -195,11 +199,8 @@ def daily_channel_sales(
 
     Refunds and repeated rows count.
     """
-    return (
-        advertised_rows(ebook, kenp, paperback, identifiers, start, end, settings)
-        .groupBy("channel", "product", "sale_date", "territory")
-        .agg(F.sum("units").alias("units"), money(F.sum("royalty")).alias("royalty"))
-    )
+    sums = advertised_rows(ebook, kenp, paperback, identifiers, start, end, settings)
+    return sums.select("channel", "product", "sale_date", "territory", "units", "royalty")
 
 
 def daily_sales_by_product(rows: DataFrame) -> DataFrame:
@@ -339,7 +340,7 @@ GROUP BY adset_name, edition_id, territory, targeting_type, targeting, age_range
 _WANTED_AND_TITLES = """
 wanted AS (
   SELECT DISTINCT CAST(d AS BIGINT) AS edition_id
-  FROM (SELECT TRY_CAST(replace(edition_id, ',', '') AS DECIMAL(38,6)) AS d FROM ad_rows)
+  FROM (SELECT TRY_CAST(regexp_extract(replace(edition_id, ',', ''), '^\\s*([+-]?\\d+)(\\.0*)?\\s*$', 1) AS DECIMAL(38,6)) AS d FROM ad_rows)
   WHERE d IS NOT NULL AND d = floor(d)
 ), titles AS (
   SELECT title, MIN(CASE WHEN "format" = 'Ebook' THEN asin END) AS asin,
@@ -371,7 +372,7 @@ WITH {_WANTED_AND_TITLES}, ads AS (
   GROUP BY adset_name, edition_id, territory, targeting_type, targeting, age_range, CAST(date_start AS DATE)
 ), parsed AS (
   SELECT *, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS edition_id
-  FROM (SELECT *, TRY_CAST(replace(raw_edition_id, ',', '') AS DECIMAL(38,6)) AS d FROM ads)
+  FROM (SELECT *, TRY_CAST(regexp_extract(replace(raw_edition_id, ',', ''), '^\\s*([+-]?\\d+)(\\.0*)?\\s*$', 1) AS DECIMAL(38,6)) AS d FROM ads)
 ), ident AS (
   SELECT i.*, t.asin, t.paperback_isbn FROM (
     SELECT edition_id, title, MIN(genre) AS genre, MIN(subgenre) AS subgenre FROM editions

@@ -233,13 +233,14 @@ def benchmark_signals(run_kpis: DataFrame, matched: DataFrame, settings: Setting
 def budget_action(day_kpis: DataFrame) -> DataFrame:
     """One budget recommendation per book from the day's profit in GB and US.
 
-    Only territories with spend above 0 count. Two: shift budget towards the
+    Territories with spend above 0 are counted; profit and ad share are the day's,
+    with or without spend. Two: shift budget towards the
     profitable market, prioritise the cheaper one when both lose, else scale
     up. One: expand if profitable, else review. Otherwise monitor.
     """
     spending = F.col("spend") > 0
-    gb = spending & (F.col("territory") == "GB")
-    us = spending & (F.col("territory") == "US")
+    gb = F.col("territory") == "GB"
+    us = F.col("territory") == "US"
     agg = day_kpis.groupBy(*BOOK).agg(
         F.count_if(spending).alias("spending"),
         F.coalesce(F.max(F.when(gb, F.col("profit"))), F.lit(0.0)).alias("_gb"),
@@ -446,10 +447,10 @@ _ACTIONS = """actions AS (
     CASE WHEN spending = 1 THEN only_territory END AS focus
   FROM (
     SELECT title, edition_id, genre, subgenre, COUNT(*) FILTER (WHERE spend > 0) AS spending,
-      COALESCE(MAX(profit) FILTER (WHERE spend > 0 AND territory = 'GB'), 0) AS gb,
-      COALESCE(MAX(profit) FILTER (WHERE spend > 0 AND territory = 'US'), 0) AS us,
-      COALESCE(MAX(ad_pct) FILTER (WHERE spend > 0 AND territory = 'GB'), 999) AS gb_pct,
-      COALESCE(MAX(ad_pct) FILTER (WHERE spend > 0 AND territory = 'US'), 999) AS us_pct,
+      COALESCE(MAX(profit) FILTER (WHERE territory = 'GB'), 0) AS gb,
+      COALESCE(MAX(profit) FILTER (WHERE territory = 'US'), 0) AS us,
+      COALESCE(MAX(ad_pct) FILTER (WHERE territory = 'GB'), 999) AS gb_pct,
+      COALESCE(MAX(ad_pct) FILTER (WHERE territory = 'US'), 999) AS us_pct,
       MAX(profit) FILTER (WHERE spend > 0) AS only_profit,
       MAX(territory) FILTER (WHERE spend > 0) AS only_territory
     FROM day_kpis GROUP BY title, edition_id, genre, subgenre

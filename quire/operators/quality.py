@@ -230,7 +230,7 @@ JOIN d ON d.feed = f.feed AND d.sale_date = f.sale_date
 GROUP BY f.feed, f.sale_date
 """
 
-_PARSED = "TRY_CAST(replace(edition_id, ',', '') AS DECIMAL(38,6))"
+_PARSED = "TRY_CAST(regexp_extract(replace(edition_id, ',', ''), '^\\s*([+-]?\\d+)(\\.0*)?\\s*$', 1) AS DECIMAL(38,6))"
 
 INGEST_AD_ROWS_SQL = f"""
 SELECT adset_name, edition_id AS raw_edition_id, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS edition_id,

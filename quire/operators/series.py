@@ -42,23 +42,18 @@ def monthly_channel_sales(ebook: DataFrame, kenp: DataFrame, paperback: DataFram
     """
     asins = series_eds.where((F.col("format") == "Ebook") & F.col("asin").isNotNull()).select("asin").distinct()
     isbns = series_eds.where((F.col("format") == "POD") & F.col("isbn").isNotNull()).select(F.col("isbn").alias("_isbn")).distinct()
-    eb = ebook.where(F.col("royalty_gbp") > 0).join(asins, "asin", "left_semi").select(
-        F.lit(ALC).alias("channel"), F.col("asin").alias("product"), F.col("royalty_date").alias("d"), "marketplace",
-        F.col("net_units_sold").alias("u"), F.col("royalty_gbp").alias("r"),
-    )
-    kn = kenp.join(asins, "asin", "left_semi").select(
-        F.lit(KENP_CH).alias("channel"), F.col("asin").alias("product"), F.col("read_date").alias("d"), "marketplace",
-        F.col("kenp").alias("u"), F.col("royalty_gbp").alias("r"),
-    )
-    pb = paperback.where(F.col("royalty_gbp") > 0)
-    pb = pb.join(isbns, pb["isbn"].cast("string") == isbns["_isbn"], "left_semi").select(
-        F.lit(POD).alias("channel"), F.col("isbn").cast("string").alias("product"), F.col("royalty_date").alias("d"), "marketplace",
-        F.col("net_units_sold").alias("u"), F.col("royalty_gbp").alias("r"),
-    )
-    return (
-        eb.unionByName(kn).unionByName(pb)
-        .groupBy("channel", "product", F.trunc("d", "month").alias("sale_month"), "marketplace")
-        .agg(F.sum("u").alias("units"), money(F.sum("r")).alias("revenue"))
+
+    def by_month(rows: DataFrame, channel: str, product: str, date: str, units: str) -> DataFrame:
+        """Summed before the join with the series products, so the best seller is a few rows a month there."""
+        return rows.groupBy(F.lit(channel).alias("channel"), F.col(product).cast("string").alias("product"), F.trunc(date, "month").alias("sale_month"), "marketplace").agg(
+            F.sum(units).alias("units"), money(F.sum("royalty_gbp")).alias("revenue")
+        )
+
+    paid = F.col("royalty_gbp") > 0
+    by_asin = by_month(ebook.where(paid), ALC, "asin", "royalty_date", "net_units_sold").unionByName(by_month(kenp, KENP_CH, "asin", "read_date", "kenp"))
+    by_isbn = by_month(paperback.where(paid), POD, "isbn", "royalty_date", "net_units_sold")
+    return by_asin.join(asins, by_asin["product"] == asins["asin"], "left_semi").unionByName(
+        by_isbn.join(isbns, by_isbn["product"] == isbns["_isbn"], "left_semi")
     )
 
 

@@ -132,6 +132,19 @@ def test_budget_action_two_markets(spark, gb, us, action):
     assert C.budget_action(kpis).collect()[0].action == action
 
 
+def test_budget_action_counts_profit_without_spend(spark):
+    rows = [("b", 1, "G", "S", "GB", 10.0, -5.0, 10.0), ("b", 1, "G", "S", "AU", 10.0, 1.0, 20.0), ("b", 1, "G", "S", "US", 0.0, 4.0, 0.0)]
+    kpis = spark.createDataFrame(rows, "title string, edition_id long, genre string, subgenre string, territory string,"
+                                       " spend double, profit double, ad_pct double")
+    assert C.budget_action(kpis).collect()[0].action == "shift_to_us"
+
+
+def test_whole_numbers_only(spark):
+    texts = ["1,153", "1153.0", "12.0000004", "1e5", "12.5", "n/a", "", None, " 7 "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number("t").alias("n")).collect()
+    assert [r.n for r in rows] == [1153, 1153, None, None, None, None, None, None, 7]
+
+
 def test_budget_action_one_market(spark):
     kpis = spark.createDataFrame([("b", 1, "G", None, "US", 10.0, 3.0, 10.0), ("b", 1, "G", None, "GB", 0.0, -1.0, 0.0)],
                                  "title string, edition_id long, genre string, subgenre string, territory string,"

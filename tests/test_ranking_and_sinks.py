@@ -70,3 +70,13 @@ def test_ingest_writer_round_trips_usable_and_rejected_rows(spark, data_dir, scr
     rejected = spark.read.parquet(quarantine).select(*expected.columns)
     wanted = expected.where(F.col("reason").isNotNull())
     assert rejected.exceptAll(wanted).count() == 0 and wanted.exceptAll(rejected).count() == 0
+
+
+def test_row_numbers_of_many_rows_have_no_gaps(spark):
+    df = spark.range(50_000).select(F.xxhash64("id").alias("v"), "id")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        rows = ordered_row_number(df, [F.col("v"), F.col("id")], "n").toPandas().sort_values("n")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert rows["n"].tolist() == list(range(1, 50_001)) and rows["v"].is_monotonic_increasing
