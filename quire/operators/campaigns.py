@@ -76,10 +76,12 @@ def current_run_totals(fact: DataFrame, active: DataFrame | None = None, run_sta
     active = active if active is not None else active_campaigns(fact)
     run_start = run_start if run_start is not None else current_run_start(fact)
     rows = _on_report_day(fact.where(valid_genre("genre")), lambda d, r: d <= r)
+    # Summed by day first: the join then moves one row a day, however many ad rows a book has.
+    rows = rows.groupBy(*BOOK_TERRITORY, "date_start").agg(*sum_measures())
     in_run = rows.join(run_start, ["edition_id", "territory"], "inner").where(F.col("date_start") >= F.col("run_start"))
     in_run = in_run.join(active.select("edition_id", "territory").distinct(), ["edition_id", "territory"], "left_semi")
     return in_run.groupBy(*BOOK_TERRITORY).agg(
-        F.countDistinct("date_start").alias("run_days"), *sum_measures()
+        F.count("date_start").alias("run_days"), *sum_measures()
     )
 
 

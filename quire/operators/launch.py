@@ -52,24 +52,27 @@ def launch_cohort(editions: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def _daily(df: DataFrame, product: Column, date_col: str, units_col: str, settings: Settings) -> DataFrame:
-    """Feed rows summed per product, day and territory, NULL measures counted as 0."""
-    return df.groupBy(
-        product.alias("product"), F.col(date_col).alias("sale_date"), territory_of("marketplace", settings).alias("territory")
-    ).agg(
-        F.sum(F.coalesce(F.col(units_col), F.lit(0))).alias("units"),
-        F.sum(F.coalesce(F.col("royalty_gbp"), F.lit(0))).alias("royalty"),
+def _sales(df: DataFrame, product: Column, date_col: str, units_col: str, settings: Settings) -> DataFrame:
+    """Feed rows by product, day and territory, NULL measures counted as 0."""
+    return df.select(
+        product.alias("product"), F.col(date_col).alias("sale_date"), territory_of("marketplace", settings).alias("territory"),
+        F.coalesce(F.col(units_col), F.lit(0)).alias("units"),
+        F.coalesce(F.col("royalty_gbp"), F.lit(0)).alias("royalty"),
     )
 
 
-def _window_totals(cohort: DataFrame, key: str, daily: DataFrame) -> DataFrame:
-    """Sales of each cohort row's product inside ``[pub_date, pub_date + days - 1]``."""
+def _window_totals(cohort: DataFrame, key: str, sales: DataFrame) -> DataFrame:
+    """Sales of each cohort row's product inside ``[pub_date, pub_date + days - 1]``.
+
+    Rows are joined before they are summed, since most days lie outside every window:
+    the feed moves once at most, and what remains of it is summed by book.
+    """
     c = cohort.select("milestone", "edition_id", F.col(key).alias("_product"), "pub_date", "days").distinct()
     j = c.join(
-        daily,
-        (c["_product"] == daily["product"])
-        & (daily["sale_date"] >= c["pub_date"])
-        & (daily["sale_date"] <= F.date_add(c["pub_date"], c["days"] - 1)),
+        sales,
+        (c["_product"] == sales["product"])
+        & (sales["sale_date"] >= c["pub_date"])
+        & (sales["sale_date"] <= F.date_add(c["pub_date"], c["days"] - 1)),
         "inner",
     )
     return j.groupBy("milestone", "edition_id", "territory").agg(
@@ -88,8 +91,8 @@ def launch_sales(cohort: DataFrame, ebook: DataFrame, paperback: DataFrame, sett
     sales but no ebook rows is absent.
     """
     c = _daily_cohort(cohort, settings)
-    eb = _window_totals(c, "asin", _daily(ebook, F.col("asin"), "royalty_date", "net_units_sold", settings))
-    pb = _window_totals(c, "isbn", _daily(paperback, F.col("isbn").cast("string"), "royalty_date", "net_units_sold", settings))
+    eb = _window_totals(c, "asin", _sales(ebook, F.col("asin"), "royalty_date", "net_units_sold", settings))
+    pb = _window_totals(c, "isbn", _sales(paperback, F.col("isbn").cast("string"), "royalty_date", "net_units_sold", settings))
     pb = pb.select("milestone", "edition_id", "territory", F.col("units").alias("_pu"), F.col("revenue").alias("_pr"))
     j = eb.join(pb, ["milestone", "edition_id", "territory"], "left")
     return j.select(
@@ -102,7 +105,7 @@ def launch_sales(cohort: DataFrame, ebook: DataFrame, paperback: DataFrame, sett
 def launch_page_reads(cohort: DataFrame, kenp: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Subscription pages read and their royalty in each book's first days, per territory."""
     c = _daily_cohort(cohort, settings)
-    t = _window_totals(c, "asin", _daily(kenp, F.col("asin"), "read_date", "kenp", settings))
+    t = _window_totals(c, "asin", _sales(kenp, F.col("asin"), "read_date", "kenp", settings))
     return t.select(
         "milestone", "edition_id", "territory",
         F.col("units").cast("long").alias("kenp"),

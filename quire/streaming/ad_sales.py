@@ -46,7 +46,8 @@ def rebuild_days(
     bounds = days.agg(F.min("ad_day").alias("lo"), F.max("ad_day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
-    landed = spark.read.schema(LANDED).parquet(landed_path)
+    # The range is known here, so the scan skips the folders of other days.
+    landed = spark.read.schema(LANDED).parquet(landed_path).where(F.col("ad_day").between(bounds["lo"], bounds["hi"]))
     rows = landed.join(days, "ad_day", "left_semi").drop("ad_day", "batch_id")
     fact = build_ad_sales(
         rows, sources.editions, sources.ebook_daily, sources.kenp_daily, sources.paperback_daily,
