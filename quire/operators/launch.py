@@ -344,8 +344,8 @@ def percentile_bands(catalogue: DataFrame, market: DataFrame) -> DataFrame:
 HIGHLIGHT_ORDER = ["revenue", "units", "kenp"]
 
 
-def launch_highlights(wide: DataFrame) -> DataFrame:
-    """Best and worst metric by ratio to the catalogue mean.
+def launch_highlights(wide: DataFrame, *keep: str) -> DataFrame:
+    """Best and worst metric by ratio to the catalogue mean, after the ``keep`` columns of ``wide``.
 
     A metric whose mean is not above 0 scores 0 for best and 999 for worst and
     is reported as NULL; worst is NULL when it is the same metric as best.
@@ -359,10 +359,10 @@ def launch_highlights(wide: DataFrame) -> DataFrame:
         worst_items.append(F.struct(F.when(ok, r).otherwise(999.0).alias("s"), F.lit(i).alias("o"), F.lit(m).alias("m"), ok.alias("ok")))
     best = F.array_max(F.array(*best_items))
     worst = F.array_min(F.array(*worst_items))
-    w = wide.select("milestone", "edition_id", best.alias("_b"), worst.alias("_w"))
+    w = wide.select("milestone", "edition_id", *keep, best.alias("_b"), worst.alias("_w"))
     same = F.col("_w.m") == F.col("_b.m")
     return w.select(
-        "milestone", "edition_id",
+        "milestone", "edition_id", *keep,
         F.when(F.col("_b.ok"), F.col("_b.m")).alias("best_metric"),
         F.when(F.col("_b.ok"), F.col("_b.s")).alias("best_ratio"),
         F.when(~same & F.col("_w.ok"), F.col("_w.m")).alias("worst_metric"),
@@ -370,6 +370,33 @@ def launch_highlights(wide: DataFrame) -> DataFrame:
     )
 
 
+MILESTONE_TEXT = {"30d": "30 days", "90d": "90 days", "12m": "12 months"}
+METRIC_TEXT = {"revenue": "Revenue", "units": "Units sold", "kenp": "KENP reads"}
+
+
+def _text_of(key: str, texts: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(part) for pair in texts.items() for part in pair])[F.col(key)]
+
+
+def launch_summaries(wide: DataFrame) -> DataFrame:
+    """Up to three sentences per launch: revenue against the catalogue, the standout metric, the one to watch."""
+
+    def pounds(c: str) -> Column:
+        return F.concat(F.lit("£"), F.format_number(round_int(c), 0))
+
+    def highlight(intro: str, which: str) -> Column:
+        share = round_int(F.col(f"{which}_ratio") * 100.0).cast("string")
+        return F.concat(F.lit(f"{intro}: "), _text_of(f"{which}_metric", METRIC_TEXT), F.lit(" at "), share, F.lit("% of average."))
+
+    against = F.concat(
+        F.lit("At "), _text_of("milestone", MILESTONE_TEXT), F.lit(", total revenue is "), pounds("revenue"),
+        F.lit(" vs the catalogue average of "), pounds("catalogue_revenue"), F.lit("."),
+    )
+    # A missing highlight makes its sentence NULL, which concat_ws leaves out.
+    summary = F.concat_ws(" ", against, highlight("Standout", "best"), highlight("Watch", "worst"))
+    return launch_highlights(wide, "revenue", "catalogue_revenue").select("milestone", "edition_id", summary.alias("summary"))
+
+
 def milestones_due(totals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Books whose milestone falls exactly on the report date (no tolerance)."""
     days = _milestone_days(settings)[F.col("milestone")]

@@ -9,11 +9,13 @@ from rejects.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
-from quire.functions.exprs import first_number, parse_whole_number, territory_of
+from quire.functions.exprs import first_number, money, parse_whole_number, territory_of
 from quire.operators.attribution import BACKFILL_AD_SALES_SQL, FEEDS_CTE, title_products
 
 
@@ -199,6 +201,38 @@ def late_sales_restatement(fact: DataFrame, ebook: DataFrame, kenp: DataFrame, p
     )
 
 
+def royalty_reconciliation(
+    editions: DataFrame, ebook_daily: DataFrame, kenp_daily: DataFrame, paperback_daily: DataFrame,
+    monthly_royalties: DataFrame, settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Revenue per product, month and territory in the daily feeds beside the monthly report.
+
+    A monthly row counts for every product of its edition; one without any product
+    is kept as ``unlinked``. A side without rows is NULL.
+    """
+
+    def month(c: str) -> Column:
+        return F.trunc(F.col(c).cast("date"), "month").alias("sale_month")
+
+    keys = ["channel", "product", "sale_month", "territory"]
+    territory = territory_of("marketplace", settings).alias("territory")
+    feeds = [(ebook_daily, EBOOK, "asin", "royalty_date"), (kenp_daily, KENP, "asin", "read_date"), (paperback_daily, PAPERBACK, "isbn", "royalty_date")]
+    sides = [
+        feed.select(F.lit(channel).alias("channel"), F.col(product).cast("string").alias("product"), month(day), territory, F.coalesce("royalty_gbp", F.lit(0)).alias("_daily"))
+        for feed, channel, product, day in feeds
+    ]
+    is_kenp = F.coalesce(F.col("payout_plan") == settings.kenp_plan, F.lit(False)).alias("_kenp")
+    # Summed per edition first, so that the join with products moves few rows.
+    report = monthly_royalties.groupBy("edition_id", month("sale_month"), territory, is_kenp).agg(F.sum(F.coalesce("gbp_revenue", F.lit(0))).alias("_monthly"))
+    product = F.when(F.col("format") == "Ebook", F.col("asin")).when(F.col("format") == "POD", F.col("isbn").cast("string"))
+    products = editions.select("edition_id", "format", product.alias("product")).where("product IS NOT NULL").distinct()
+    channel = F.when(F.col("product").isNull(), "unlinked").when(F.col("format") == "POD", PAPERBACK).when(F.col("_kenp"), KENP).otherwise(EBOOK)
+    sides.append(report.join(products, "edition_id", "left").select(channel.alias("channel"), "product", "sale_month", "territory", "_monthly"))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    summed = both.groupBy(*keys).agg(money(F.sum("_daily")).alias("daily_revenue"), money(F.sum("_monthly")).alias("monthly_revenue"))
+    return summed.withColumn("difference", money(F.coalesce("monthly_revenue", F.lit(0)) - F.coalesce("daily_revenue", F.lit(0))))
+
+
 # Reference SQL (DuckDB, over views named like the raw tables) used by the tests.
 
 SALES_FEED_AUDIT_SQL = """
@@ -298,3 +332,32 @@ SELECT sale_date, COUNT(*) AS late_rows,
   CAST(SUM(COALESCE(royalty, 0)) AS DECIMAL(18,6)) AS revenue_delta
 FROM matched GROUP BY sale_date
 """
+
+ROYALTY_RECONCILIATION_SQL = """
+WITH daily AS (
+  SELECT 'ebook' AS channel, asin AS product, royalty_date AS d, marketplace, royalty_gbp FROM ebook_daily
+  UNION ALL SELECT 'kenp', asin, read_date, marketplace, royalty_gbp FROM kenp_daily
+  UNION ALL SELECT 'paperback', CAST(isbn AS VARCHAR), royalty_date, marketplace, royalty_gbp FROM paperback_daily
+), products AS (
+  SELECT DISTINCT edition_id, "format" AS f, CASE WHEN "format" = 'Ebook' THEN asin ELSE CAST(isbn AS VARCHAR) END AS product
+  FROM editions WHERE ("format" = 'Ebook' AND asin IS NOT NULL) OR ("format" = 'POD' AND isbn IS NOT NULL)
+), linked AS (
+  SELECT CASE WHEN p.product IS NULL THEN 'unlinked' WHEN p.f = 'POD' THEN 'paperback'
+              WHEN m.payout_plan = 'Kindle Edition Normalized Pages (KENP)' THEN 'kenp' ELSE 'ebook' END AS channel,
+         p.product, m.sale_month AS d, m.marketplace, m.gbp_revenue
+  FROM monthly_royalties m LEFT JOIN products p USING (edition_id)
+), a AS (
+  SELECT channel, product, CAST(date_trunc('month', d) AS DATE) AS sale_month,
+         CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory, SUM(COALESCE(royalty_gbp, 0)) AS r
+  FROM daily GROUP BY ALL
+), b AS (
+  SELECT channel, product, CAST(date_trunc('month', d) AS DATE) AS sale_month,
+         CASE WHEN marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory, SUM(COALESCE(gbp_revenue, 0)) AS r
+  FROM linked GROUP BY ALL
+)
+SELECT COALESCE(a.channel, b.channel) AS channel, COALESCE(a.product, b.product) AS product,
+       COALESCE(a.sale_month, b.sale_month) AS sale_month, COALESCE(a.territory, b.territory) AS territory,
+       CAST(a.r AS DECIMAL(18,6)) AS daily_revenue, CAST(b.r AS DECIMAL(18,6)) AS monthly_revenue,
+       CAST(COALESCE(b.r, 0) - COALESCE(a.r, 0) AS DECIMAL(18,6)) AS difference
+FROM a FULL JOIN b ON a.channel = b.channel AND a.product = b.product AND a.sale_month = b.sale_month AND a.territory = b.territory
+"""

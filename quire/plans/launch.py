@@ -172,6 +172,11 @@ def launch_highlights(spark: SparkSession, source_dir: str, settings: Settings =
     return _run(spark, source_dir, settings).highlights
 
 
+def launch_summaries(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Summary sentences of each launch."""
+    return L.launch_summaries(_run(spark, source_dir, settings).wide)
+
+
 def milestones_due(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Books whose milestone is exactly the report date."""
     return _run(spark, source_dir, settings).due

@@ -42,6 +42,12 @@ def sales_feed_audit(spark: SparkSession, source_dir: str, settings: Settings =
     return Q.sales_feed_audit(src.ebook_daily, src.kenp_daily, src.paperback_daily, src.editions)
 
 
+def royalty_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly royalty report beside the daily feeds."""
+    src = read_sources(spark, source_dir)
+    return Q.royalty_reconciliation(src.editions, src.ebook_daily, src.kenp_daily, src.paperback_daily, src.monthly_royalties, settings)
+
+
 def late_sales_restatement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Ad-sales days whose sales changed after they were first attributed."""
     src = read_sources(spark, source_dir)

@@ -311,3 +311,18 @@ def test_leaderboard_genre_filter_and_unknown_sort(spark):
     assert got == ["beta", "Alpha"]
     with pytest.raises(ValueError):
         series_leaderboard(df, sort="no_such_column")
+
+
+def test_launch_summaries(spark):
+    rows = [
+        ("30d", 1, 1234.5, 10, 50.0, 1000.0, 20.0, 100.0),
+        ("12m", 2, -5.2, 0, 0.0, 0.0, 0.0, 0.0),
+        ("90d", 3, 0.4, 3, 0.0, 0.0, 2.0, 0.0),
+    ]
+    wide = spark.createDataFrame(rows, "milestone string, edition_id long, revenue double, units long, kenp double, catalogue_revenue double, catalogue_units double, catalogue_kenp double")
+    got = {r.edition_id: r.summary for r in L.launch_summaries(wide).collect()}
+    assert got == {
+        1: "At 30 days, total revenue is £1,234 vs the catalogue average of £1,000. Standout: Revenue at 123% of average. Watch: Units sold at 50% of average.",
+        2: "At 12 months, total revenue is £-5 vs the catalogue average of £0.",
+        3: "At 90 days, total revenue is £0 vs the catalogue average of £0. Standout: Units sold at 150% of average.",
+    }

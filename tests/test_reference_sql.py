@@ -40,6 +40,7 @@ CASES = {
     "weekly_totals": (campaigns.weekly_totals, weekly_ops.WEEKLY_TOTALS_SQL),
     "recently_active_editions": (campaigns.recently_active_editions, weekly_ops.RECENTLY_ACTIVE_EDITIONS_SQL),
     "weekly_report": (campaigns.weekly_report, weekly_ops.WEEKLY_REPORT_SQL),
+    "royalty_reconciliation": (quality.royalty_reconciliation, quality_ops.ROYALTY_RECONCILIATION_SQL),
     "launch_cohort": (launch.launch_cohort, launch_ops.LAUNCH_COHORT_SQL),
     "launch_sales": (launch.launch_sales, launch_ops.LAUNCH_SALES_SQL),
     "launch_page_reads": (launch.launch_page_reads, launch_ops.LAUNCH_PAGE_READS_SQL),
