@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Chunks of text whose ids a worker remembers.
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 600_000
 ROWS_PER_LANE = 1_000_000
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
