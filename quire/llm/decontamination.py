@@ -178,8 +178,10 @@ def item_parts(items: DataFrame, size: int = ITEMS_PER_PART) -> list[DataFrame]:
     return [items] if n == 1 else [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i) for i in range(n)]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """One row for each document and test item that it holds."""
+def find_leaks(
+    docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """One row for each document and test item that it holds, with the document's ``keep`` columns."""
 
     def against(part: DataFrame) -> DataFrame:
         index = ItemIndex([(row["item_id"], row["text"]) for row in part.select("item_id", "text").collect()])
@@ -190,15 +192,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
                 loaded.append(cloudpickle.loads(shared.value))
             return [(loaded[0].matches(t, min_score, min_overlap),) for t in texts]
 
-        return map_texts(docs, search, f"matches {MATCHES}").select("doc_id", F.inline("matches"))
+        return map_texts(docs, search, f"matches {MATCHES}", keep=keep).select(*keep, F.inline("matches"))
 
     return reduce(DataFrame.unionByName, map(against, item_parts(items)))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
-    leaks = find_leaks(docs, items, min_score, min_overlap).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """``docs`` without the documents that hold a test item.
+
+    Other texts under the same id, or without one, stay.
+    """
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    leaks = find_leaks(keyed, items, min_score, min_overlap, ("doc_id", "_text_hash"))
+    leaks = leaks.select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    return keyed.join(leaks, same, "left_anti").drop("_text_hash")
 
 
 def leaked_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -62,14 +62,23 @@ def within_distance(a: Column, b: Column, max_distance: int = MAX_DISTANCE, segm
     return passes & (F.bit_count(differing) <= max_distance)
 
 
+def _grouped(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """(fp, first, component) of each distinct fingerprint; ``first`` is an aggregate over its rows."""
+    distinct = materialize(prints.groupBy("fp").agg(first.alias("first")), "distinct-fingerprints")
+    groups = near_components(distinct.select(F.col("fp").alias("id"), "fp"), max_distance, lambda a, b: within_distance(a, b, max_distance))
+    return distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
+def _fingerprints(docs: DataFrame, size: int, *keep: str) -> DataFrame:
+    return materialize(map_texts(docs, lambda texts: ((fingerprint(t, size),) for t in texts), "fp long", keep=keep), "fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``."""
-    prints = materialize(map_texts(docs, lambda texts: ((fingerprint(t, size),) for t in texts), "fp long"), "fingerprints")
+    prints = _fingerprints(docs, size, "doc_id")
     # Each distinct fingerprint goes by the smallest document that has it.
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    groups = near_components(distinct.select(F.col("fp").alias("id"), "fp"), max_distance, lambda a, b: within_distance(a, b, max_distance))
-    member = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    member = _grouped(prints, F.min("doc_id"), max_distance)
+    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
     named = member.join(smallest, "component").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -77,11 +86,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_distan
 def keep_one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat that document's id are the same document: one of them stays.
+    A document is an id and a text, so different texts under one id or without an id
+    are different documents. Of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, size, max_distance)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    # Documents without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash")
+    member = _grouped(_fingerprints(keyed, size, "doc_id", "_text_hash"), F.min(place), max_distance)
+    stays = member.groupBy("component").agg(F.min("first").alias("_first")).select(F.col("_first.doc_id").alias("_id"), F.col("_first._text_hash").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    return keyed.dropDuplicates(["doc_id", "_text_hash"]).join(stays, same, "left_semi").drop("_text_hash")
 
 
 def group_documents(spark: SparkSession, location: str) -> DataFrame:

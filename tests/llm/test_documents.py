@@ -47,6 +47,18 @@ def test_simhash_groups_equal_brute_force(docs):
     assert left == set(group.values())
 
 
+def test_different_texts_under_one_id_are_different_documents(spark):
+    item = prose(40, 30)
+    rows = [(i, prose(s)) for s, i in enumerate([None, None, None, 7, 7, 7, 8])]
+    rows += [rows[0], rows[3], (None, item), (7, prose(41) + "\n" + item)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in simhash.keep_one_of_each_group(texts).collect()]
+    assert len(left) == len(set(rows)) and set(left) == set(rows)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [tuple(r) for r in decontamination.drop_leaks(texts, items).collect()]
+    assert sorted(clean, key=str) == sorted(rows[:-2], key=str)
+
+
 def test_fingerprints_near_each_other_are_grouped_in_a_large_cluster(spark):
     rng = random.Random(5)
     near = {0} | {sum(1 << b for b in rng.sample(range(64), 2)) for _ in range(300)}
