@@ -90,5 +90,8 @@ def launch_scorecard(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def daily_reporting_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The whole scheduled day; returns its delivery manifest."""
-    return reporting.run_daily(spark, source_dir, working_path(spark, "daily-run"), settings)
+    """The whole scheduled day over the full ad history; returns its delivery manifest."""
+    path = working_path(spark, "daily-run")
+    # Weekly totals, run totals and benchmarks need the days before yesterday too.
+    attribution.run_backfill(spark, source_dir, f"{path}/ad_sales", settings)
+    return reporting.run_daily(spark, source_dir, path, settings)

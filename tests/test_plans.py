@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from quire.plans import attribution, campaigns, launch, quality, reporting, series
+from quire.plans import attribution, campaigns, launch, quality, reporting, series, stored
 
 QUERIES = [
     attribution.adset_daily, attribution.resolve_identifiers, attribution.daily_channel_sales, attribution.build_ad_sales,
@@ -56,3 +56,10 @@ def test_weekly_report_from_week_days_equals_full_history(spark, data_dir, as_of
     full = weekly.weekly_report(campaigns.ad_sales_fact(spark, src, settings), settings.as_of, settings=settings)
     assert narrow.count() == full.count()
     assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
+
+
+def test_scheduled_run_into_a_fresh_folder_delivers_what_the_full_history_does(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    run, full = stored.daily_reporting_run(spark, src), reporting.delivery_manifest(spark, src)
+    assert {r.report_type for r in run.select("report_type").distinct().collect()} == {"campaign", "weekly", "launch"}
+    assert run.exceptAll(full).isEmpty() and full.exceptAll(run).isEmpty()
