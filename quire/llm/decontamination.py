@@ -41,6 +41,8 @@ ITEMS_PER_BLOCK = 8
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.6
 PHRASE_WORDS = 5
+#: Questions and answers have at least this many words.
+MIN_PART_WORDS = 5
 MIN_PASSAGE_WORDS = 64
 K1, B = 1.2, 0.75
 WORD = re.compile(r"\w+")
@@ -58,6 +60,31 @@ def phrases_of(words: list[str]) -> set[tuple]:
     return set(zip(*(words[i:] for i in range(size)))) if size else set()
 
 
+def fewest_edits(part: list[str], words: list[str]) -> int:
+    """Word edits that turn ``part`` into the run of ``words`` most like it.
+
+    Myers' bit-parallel search: the bits of an integer are the rows of a column of
+    the edit-distance table, and each of ``words`` takes one step.
+    """
+    places: dict[str, int] = {}
+    for at, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << at
+    every, last = (1 << len(part)) - 1, 1 << len(part) - 1
+    up, down, edits = every, 0, len(part)
+    least = edits
+    for word in words:
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same | down
+        more, less = down | (every & ~(across | up)), up & across
+        edits += bool(more & last) - bool(less & last)
+        least = min(least, edits)
+        # A run may start anywhere, so nothing is carried into the first row.
+        more, less = more << 1 & every, less << 1 & every
+        fixed = same | down
+        up, down = less | (every & ~(fixed | more)), more & fixed
+    return least
+
+
 @dataclass
 class Postings:
     """For each term a run of (target, weight) in two flat arrays."""
@@ -121,11 +148,14 @@ class ItemIndex:
         return math.log(1 + (n_items - frequency + 0.5) / (frequency + 0.5))
 
     @staticmethod
-    def _question_and_answer(text: str) -> tuple[set, set]:
-        sentences = [s for s in SENTENCE_END.split(text.strip()) if words_of(s)]
-        question, answer = words_of(" ".join(sentences[:-1])), words_of(sentences[-1])
-        whole = phrases_of(words_of(text))
-        return (phrases_of(question), phrases_of(answer)) if question else (whole, whole)
+    def _question_and_answer(text: str) -> list[list[str]]:
+        """The words of the question and of the answer, or of the whole item."""
+        sentences = [words for s in SENTENCE_END.split(text.strip()) if (words := words_of(s))]
+        question, answer = sentences[:-1], sentences[-1]
+        while question and len(answer) < MIN_PART_WORDS:
+            answer = question.pop() + answer
+        asked = [word for words in question for word in words]
+        return [asked, answer] if len(asked) >= MIN_PART_WORDS else [asked + answer]
 
     def search(self, words: list[str], min_score: float) -> list[tuple[int, int, float]]:
         """(item number, first word of the passage, score) of the best passage for each retrieved item.
@@ -163,12 +193,20 @@ class ItemIndex:
         """The verified items of one document."""
         words = words_of(text)
         retrieved = self.search(words, min_score) if words and self.ids else []
-        phrases = {size: set(zip(*(words[i:] for i in range(size)))) for size in {len(p) for item, _, _ in retrieved for part in self.parts[item] for p in part}}
+        held: dict[int, set[tuple]] = {}
+
+        def overlap(part: list[str]) -> float:
+            phrases, size = phrases_of(part), min(PHRASE_WORDS, len(part))
+            if size not in held:
+                held[size] = set(zip(*(words[i:] for i in range(size))))
+            share = len(phrases & held[size]) / len(phrases)
+            return share if share == 1 else max(share, 1 - fewest_edits(part, words) / len(part))
+
         out = []
         for item, start, score in retrieved:
-            question, answer = (sum(p in phrases[len(p)] for p in part) / max(1, len(part)) for part in self.parts[item])
-            if min(question, answer) >= min_overlap:
-                out.append({"item_id": self.ids[item], "passage_start": start, "score": min(1.0, score), "question_overlap": question, "answer_overlap": answer})
+            overlaps = [overlap(part) for part in self.parts[item]]
+            if min(overlaps) >= min_overlap:
+                out.append({"item_id": self.ids[item], "passage_start": start, "score": min(1.0, score), "question_overlap": overlaps[0], "answer_overlap": overlaps[-1]})
         return out
 
 

@@ -105,6 +105,18 @@ def test_leaks_are_found_and_clean_text_is_left(spark, docs):
     assert decontamination.find_leaks(planted, items.limit(0)).isEmpty()
 
 
+def test_items_with_a_changed_word_are_found(spark):
+    question, answer = prose(700, 12), prose(701, 9)
+    items = [(1, f"{question} {answer}"), (2, prose(702, 14) + " Er.")]
+    around = prose(710, 80), prose(711, 80)
+    edits = [(1, question.split()[6]), (1, answer.split()[4]), (2, "Er."), (2, items[1][1].split()[7])]
+    texts = [(n, "\n".join([around[0], dict(items)[i].replace(word, "other", 1), around[1]])) for n, (i, word) in enumerate(edits)]
+    # A question with quite another answer is no leak.
+    texts.append((len(edits), f"{around[0]} {question} {prose(703, 9)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, i) for n, (i, _) in enumerate(edits)}
+
+
 def test_repeated_lines_go_once_and_light_edits_too(spark):
     line = prose(1, 40)
     edited = line.replace(line.split()[20], "other")
