@@ -57,17 +57,18 @@ def file_keys(fingerprint: Column, max_distance: int, segments: int) -> Column:
 
 def near_components(
     items: DataFrame, max_distance: int, near: Callable[[Column, Column], Column],
-    confirm_with: Callable[[DataFrame], Callable[[DataFrame], DataFrame]] | None = None, segments: int | None = None,
+    confirm_with: Callable[[DataFrame], Callable[[DataFrame], DataFrame]] | None = None, keys: Column | None = None,
 ) -> DataFrame:
     """(node, component) of items that are near another one.
 
     ``items`` has a unique ``id`` and a long ``fp``. ``near(fp, fp)`` tests two
     fingerprints. ``confirm_with`` gets all filed items and returns a function that
-    drops wrong links (columns a, b). The number of segments follows the number of
-    items unless given.
+    drops wrong links (columns a, b). Items are filed under segments of ``fp``, or
+    under ``keys``, an array of longs, if given.
     """
-    segments = segments or segments_for(items.count(), max_distance)
-    filed = items.select(F.explode(file_keys(F.col("fp"), max_distance, segments)).alias("key"), "id", "fp")
+    if keys is None:
+        keys = file_keys(F.col("fp"), max_distance, segments_for(items.count(), max_distance))
+    filed = items.select(F.explode(keys).alias("key"), "id", "fp")
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     filed = materialize(filed.join(shared, "key", "left_semi"), "filed")
     confirm = confirm_with(filed) if confirm_with else lambda links: links

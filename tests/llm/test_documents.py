@@ -123,8 +123,21 @@ def test_repeated_lines_go_once_and_light_edits_too(spark):
     rows = [(1, f"{line}\nfirst own line"), (2, f"second own line\n{line.upper()}\n\n***"), (3, line), (4, None), (5, ""), (6, f"{edited} "), (7, "a\nb\na")]
     out = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out[1] == rows[0][1] and out[2] == "second own line\n\n***" and out[3] == "" and out[4] is None and out[5] == "" and out[7] == "a\nb"
-    # An edit is found if the fingerprints share two blocks, which most edits of one word in forty do.
-    assert out[6] in ("", f"{edited} ")
+    assert out[6] == ""
+
+
+def test_edited_lines_of_all_lengths_are_found(spark):
+    rows, pairs = [], 0
+    for n in (3, 6, 7, 8, 12, 40, 150):
+        for k in range(40):
+            words, at = prose(1000 * n + k, n)[:-1].split(), k % n
+            # In short lines a whole word would be more than a fifth of the line.
+            edited = [*words[:at], "other" if n > 8 else words[at][:-1] + "q", *words[at + 1 :]]
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(edited))]
+            pairs += 1
+    out = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_lines_removed > 0").collect()
+    assert all(r.doc_id % 2 for r in out)
+    assert len(out) >= 0.97 * pairs
 
 
 def test_host_rules_count_as_a_plain_reading_does(docs):
