@@ -178,3 +178,22 @@ def test_licenses_by_sentence_sequence(spark):
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in rows] == [["MIT"], ["Apache-2.0"], [], [], [], []]
     assert rows[5].unexplained == ["apache-2-copy"]
+
+
+def test_usual_wordings_of_common_licenses(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = [
+        (gpl.format("", 3), ["GPL-3.0"]), (gpl.format("Lesser ", 2.1), ["LGPL-2.1"]), (gpl.format("Affero ", 3), ["AGPL-3.0"]),
+        ("This work is licensed under the Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+        ("It is licensed under the Apache License 2.0.", ["Apache-2.0"]), ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]), ("Released under CC0 1.0.", ["CC0-1.0"]),
+        ("// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0)\nint x;", ["MIT", "GPL-2.0"]),
+        ("The driver has no license.", []),
+    ]
+    texts = [(n, text) for n, (text, _) in enumerate(cases)] + [(len(cases), "Licensed under the Example Community License.")]
+    rows = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.licenses, r.unexplained) for r in rows[:-1]] == [(names, []) for _, names in cases]
+    assert rows[-1].licenses == [] and rows[-1].unexplained == ["licensed under the example community license"]
