@@ -12,7 +12,7 @@ loss mask (the assistants' words) without doubt.
 
 Everything runs as DataFrame expressions.
 
-Defined cases: a null text or role is an empty one, a null score 0; a message whose parent does not exist starts a tree; messages that form a
+Defined cases: messages with a null conv_id are one conversation; a null text or role is an empty one, a null score 0; a message whose parent does not exist starts a tree; messages that form a
 ring belong to no path; equal paths are ranked by the ids of their messages.
 """
 
@@ -56,7 +56,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     turn = F.struct(
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
     )
-    nodes = messages.select("conv_id", "message_id", "parent_id", turn.alias("turn"))
+    # Within a struct, null equals null, so joins keep messages without a conv_id.
+    nodes = messages.select(F.struct("conv_id").alias("conv_id"), "message_id", "parent_id", turn.alias("turn"))
     parents = nodes.select("conv_id", F.col("message_id").alias("parent_id")).distinct()
     known = parents.withColumn("_known", F.lit(True))
     linked = nodes.select("conv_id", "message_id", "parent_id").join(known, ["conv_id", "parent_id"], "left")
@@ -78,7 +79,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     leaves = steps.where("above IS NULL").join(answered, ["conv_id", "message_id"], "left_anti")
     placed = leaves.select("conv_id", F.col("message_id").alias("leaf"), F.posexplode("ids").alias("place", "message_id"))
     full = placed.join(nodes.select("conv_id", "message_id", "turn"), ["conv_id", "message_id"])
-    return full.groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(F.struct("place", "message_id", "turn"))).alias("path"))
+    return full.groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(F.struct("place", "message_id", "turn"))).alias("path")).select("conv_id.conv_id", "leaf", "path")
 
 
 def format_turns(path: Column) -> Column:

@@ -152,18 +152,20 @@ def parse_record(record: bytes) -> dict:
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a smaller id has."""
+    """(page_id, digest, refers_to) of pages whose payload a page with a smaller id has."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     digests = materialize(pages.where(F.octet_length(payload) >= MIN_REVISIT_BYTES).select("page_id", F.sha2(payload, 256).alias("digest")), "digests")
     # One row for each payload leaves the map side, however often it repeats.
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Writes ``pages`` (page_id, url, html) as archives into the shared ``folder``."""
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
-    rows = pages.join(find_revisits(pages).withColumnRenamed("page_id", "_revisit"), F.col("page_id") == F.col("_revisit"), "left").select(
+    revisits = find_revisits(pages).withColumnsRenamed({"page_id": "_revisit", "digest": "_digest"})
+    # A page_id may come with several payloads, of which only some were stored before.
+    rows = pages.join(revisits, (F.col("page_id") == F.col("_revisit")) & (F.sha2(payload, 256) == F.col("_digest")), "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), payload).alias("payload"), F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("digest"), "refers_to"
     )
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,14 @@ def test_archives_return_what_was_written(spark, scratch):
     assert found[1].payload.decode() == page and found[2].payload == b"" and found[6].payload_bytes == 300_000
 
 
+def test_each_payload_of_a_repeated_page_is_stored(spark, scratch):
+    first, second = "a" * 200, "b" * 200
+    rows = [(1, "u", first), (2, "u", first), (2, "u", second)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/web")
+    found = [(r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in warc.read_archives(spark, f"{scratch}/web").collect()]
+    assert sorted(found, key=str) == sorted([(1, None, first), (2, 1, None), (2, None, second)], key=str)
+
+
 def test_damaged_archives_are_refused():
     record = warc.format_record(1, "u", b"body", 4, "0" * 64, None)
     with pytest.raises(ValueError):
@@ -30,6 +38,7 @@ def test_best_path_of_a_reply_tree_survives_formatting(spark):
     rows = [
         (1, 1, None, "user", tricky, 0.0), (1, 2, 1, "assistant", "weak", 0.1), (1, 3, 1, "assistant", tricky, 0.9), (1, 4, 3, "user", None, 0.5), (1, 5, 4, "assistant", "end", 0.5),
         (2, 1, None, None, "alone", None), (3, 1, 2, "user", "ring", 1.0), (3, 2, 1, "user", "ring", 1.0),
+        (None, 1, None, "user", "no id", 0.0), (None, 2, 1, "assistant", "kept", 0.0),
     ]
     messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
     out = chat.format_conversations(messages, best=None)
@@ -38,4 +47,5 @@ def test_best_path_of_a_reply_tree_survives_formatting(spark):
         (1, 1): [("user", tricky), ("assistant", tricky), ("user", ""), ("assistant", "end")],
         (1, 2): [("user", tricky), ("assistant", "weak")],
         (2, 1): [("", "alone")],
+        (None, 1): [("user", "no id"), ("assistant", "kept")],
     }
