@@ -16,6 +16,8 @@ class Settings:
     # Report date. "Yesterday" is the day before; the bundled sample data ends on
     # 2024-12-31, so its natural report date is 2025-01-01.
     as_of: dt.date = dt.date(2025, 1, 1)
+    # First day of the daily royalty feeds.
+    feeds_since: dt.date = dt.date(2022, 1, 1)
     # Share of royalty revenue kept by the publisher when computing profit.
     publisher_share: Decimal = Decimal("0.5")
     # The one marketplace mapped to the GB territory; every other value is US.

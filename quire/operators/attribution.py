@@ -93,6 +93,12 @@ def wanted_edition_ids(ad_rows: DataFrame) -> DataFrame:
     )
 
 
+def ad_days(ad_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The distinct edition_id, territory and date_start of the fact, from the ad rows alone."""
+    rows = ad_rows.where(attributable(ad_rows, settings))
+    return rows.select(parse_whole_number("edition_id").alias("edition_id"), "territory", F.to_date("date_start").alias("date_start")).distinct()
+
+
 def resolve_identifiers(editions: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each wanted edition id and each of its titles: products, genre and routing.
 

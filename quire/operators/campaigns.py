@@ -1,12 +1,15 @@
 """Campaign scorecard: how a running campaign compares with its genre.
 
-Everything reads the ad-sales fact. The report day D is the latest fact day,
-a scalar subquery that Spark evaluates once and applies as a plain filter. A book is the tuple (title, edition_id, genre, subgenre); book keys
-may be NULL and group together, so joins on them are null-safe.
+Everything reads the ad-sales fact. The report day is a chosen one, or else the
+latest fact day, a scalar subquery that Spark evaluates once and applies as a plain
+filter. A book is the tuple (title, edition_id, genre, subgenre); book keys may be
+NULL and group together, so joins on them are null-safe.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,39 +46,38 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def report_day(fact: DataFrame) -> Column:
-    """The latest ``date_start`` of the fact, as a scalar subquery evaluated once."""
-    return fact.agg(F.max("date_start")).scalar()
-
-
-def _on_report_day(fact: DataFrame, cond) -> DataFrame:
-    return fact.where(cond(F.col("date_start"), report_day(fact)))
+def report_day(fact: DataFrame, day: dt.date | None = None) -> Column:
+    """``day``, or the latest ``date_start`` of the fact as a scalar subquery evaluated once."""
+    return fact.agg(F.max("date_start")).scalar() if day is None else F.lit(day)
 
 
-def active_campaigns(fact: DataFrame) -> DataFrame:
+def active_campaigns(fact: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Books advertised on the report day, with that day's nine measures per territory."""
-    rows = _on_report_day(fact.where(valid_genre("genre")), lambda d, r: d == r)
+    rows = fact.where(valid_genre("genre") & (F.col("date_start") == report_day(fact, day)))
     return rows.groupBy(*BOOK_TERRITORY).agg(*sum_measures())
 
 
-def current_run_start(fact: DataFrame) -> DataFrame:
+def current_run_start(fact: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Start of each edition-territory's latest unbroken run of ad days up to the report day.
 
     Gaps and islands: a day starts a run when the previous distinct day is
     absent or more than one day earlier; the run start is the latest such day.
+    Only edition_id, territory and date_start are read.
     """
-    days = _on_report_day(fact, lambda d, r: d <= r).select("edition_id", "territory", "date_start").distinct()
+    days = fact.where(F.col("date_start") <= report_day(fact, day)).select("edition_id", "territory", "date_start").distinct()
     w = Window.partitionBy("edition_id", "territory").orderBy("date_start")
     prev = F.lag("date_start").over(w)
     starts = days.withColumn("_starts", prev.isNull() | (F.datediff(F.col("date_start"), prev) > 1))
     return starts.where("_starts").groupBy("edition_id", "territory").agg(F.max("date_start").alias("run_start"))
 
 
-def current_run_totals(fact: DataFrame, active: DataFrame | None = None, run_start: DataFrame | None = None) -> DataFrame:
+def current_run_totals(
+    fact: DataFrame, active: DataFrame | None = None, run_start: DataFrame | None = None, day: dt.date | None = None
+) -> DataFrame:
     """Nine measures summed over each active book's current run, with ``run_days``."""
-    active = active if active is not None else active_campaigns(fact)
-    run_start = run_start if run_start is not None else current_run_start(fact)
-    rows = _on_report_day(fact.where(valid_genre("genre")), lambda d, r: d <= r)
+    active = active if active is not None else active_campaigns(fact, day)
+    run_start = run_start if run_start is not None else current_run_start(fact, day)
+    rows = fact.where(valid_genre("genre") & (F.col("date_start") <= report_day(fact, day)))
     # Summed by day first: the join then moves one row a day, however many ad rows a book has.
     rows = rows.groupBy(*BOOK_TERRITORY, "date_start").agg(*sum_measures())
     in_run = rows.join(run_start, ["edition_id", "territory"], "inner").where(F.col("date_start") >= F.col("run_start"))

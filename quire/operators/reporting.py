@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Display formats understood by ``format_report``.
-FORMATS = ("gbp", "gbp0", "count", "pct", "pct0", "date", "weekday", "title45", "title40", "compact", "share")
+FORMATS = ("gbp", "gbp0", "count", "count0", "pct", "pct0", "date", "weekday", "title45", "title40", "compact", "share")
 
 
 def _num(c: Column, places: int) -> Column:
@@ -30,6 +30,8 @@ def display(c: Column, kind: str) -> Column:
         return F.when(c.isNull(), F.lit(None)).otherwise(F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.lit("£"), _num(a, 0)))
     if kind == "count":
         return F.when(c == F.floor(c), _num(c, 0)).otherwise(_num(c, 1))
+    if kind == "count0":
+        return _num(F.rint(c), 0)
     if kind == "pct":
         return F.concat(F.regexp_replace(_num(c, 1), ",", ""), F.lit("%"))
     if kind == "pct0":
@@ -61,19 +63,43 @@ def format_report(df: DataFrame, formats: dict[str, str]) -> DataFrame:
     return df.withColumns({f"{c}_text": display(F.col(c), kind) for c, kind in formats.items()})
 
 
+def display_cells(df: DataFrame, report_type: str, formats: dict[str, str]) -> DataFrame:
+    """One row per displayed figure of a report: what it is (``field``) and its ``text``.
+
+    A figure without a value has a NULL text.
+    """
+    cells = F.array(*(F.struct(F.lit(c).alias("field"), display(F.col(c), kind).cast("string").alias("text")) for c, kind in formats.items()))
+    keys = [F.col(k) if k in df.columns else F.lit(None).cast("string").alias(k) for k in ("territory", "milestone")]
+    return df.select(F.lit(report_type).alias("report_type"), "edition_id", "title", *keys, F.inline(cells))
+
+
+def campaign_figures(scorecard: DataFrame, metrics: list[str]) -> DataFrame:
+    """The campaign scorecard with one column for each metric of the day, and one prefixed ``run_`` for the run."""
+    keys = ["title", "edition_id", "genre", "subgenre", "territory"]
+
+    def value(metric: str, column: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col(column)))
+
+    day = [value(m, "day_value").alias(m) for m in metrics]
+    return scorecard.groupBy(*keys).agg(*day, *(value(m, "run_value").alias(f"run_{m}") for m in metrics), F.max("run_days").alias("run_days"))
+
+
 def _slug(title: Column, underscored: bool) -> Column:
-    kept = F.substring(F.regexp_replace(F.coalesce(title, F.lit("")), r"[^\p{L}\p{N} _-]", ""), 1, 40)
-    return F.regexp_replace(F.trim(kept), " ", "_") if underscored else kept
+    kept = F.regexp_replace(F.coalesce(title, F.lit("")), r"[^\p{L}\p{N} _-]", "")
+    return F.substring(F.replace(F.trim(kept), F.lit(" "), F.lit("_")) if underscored else kept, 1, 40)
 
 
 def report_index(campaign: DataFrame, weekly: DataFrame, launch: DataFrame) -> DataFrame:
-    """One row per report: campaign per edition, weekly per edition and territory, launch per edition and milestone."""
-    c = campaign.groupBy("edition_id").agg(F.min("title").alias("title")).select(
+    """One row per report: campaign per edition, weekly per edition and territory, launch per edition and milestone.
+
+    An edition with two titles has campaign and weekly reports for each.
+    """
+    c = campaign.select("edition_id", "title").distinct().select(
         F.lit("campaign").alias("report_type"), "edition_id", "title",
         F.lit(None).cast("string").alias("territory"), F.lit(None).cast("string").alias("milestone"),
         F.concat(_slug(F.col("title"), True), F.lit("_"), F.col("edition_id").cast("string")).alias("name"),
     )
-    w = weekly.groupBy("edition_id", "territory").agg(F.min("title").alias("title")).select(
+    w = weekly.select("edition_id", "title", "territory").distinct().select(
         F.lit("weekly").alias("report_type"), "edition_id", "title", "territory", F.lit(None).cast("string").alias("milestone"),
         F.concat(_slug(F.col("title"), False), F.lit("_"), F.col("edition_id").cast("string"), F.lit("_"), F.col("territory")).alias("name"),
     )

@@ -60,12 +60,12 @@ def monthly_channel_sales(ebook: DataFrame, kenp: DataFrame, paperback: DataFram
 def series_sales(monthly: DataFrame, series_eds: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly series sales with book metadata and territory (inner join by ASIN or ISBN).
 
-    A product with two different metadata rows yields two rows.
+    ASINs are taken from ebook rows and ISBNs from paperback rows only. A product with two different metadata rows yields two rows.
     """
-    by_asin = series_eds.where(F.col("asin").isNotNull()).select(
+    by_asin = series_eds.where((F.col("format") == "Ebook") & F.col("asin").isNotNull()).select(
         F.lit("asin").alias("_kind"), F.col("asin").alias("_product"), *META_COLS
     )
-    by_isbn = series_eds.where(F.col("isbn").isNotNull()).select(
+    by_isbn = series_eds.where((F.col("format") == "POD") & F.col("isbn").isNotNull()).select(
         F.lit("isbn").alias("_kind"), F.col("isbn").alias("_product"), *META_COLS
     )
     meta = by_asin.unionByName(by_isbn).distinct()
@@ -358,9 +358,9 @@ m AS (
   FROM paperback_daily WHERE royalty_gbp > 0 AND CAST(isbn AS VARCHAR) IN (SELECT isbn FROM pi)
 ), mc AS (SELECT channel, product, sale_month, marketplace, SUM(u) AS units, SUM(r) AS revenue FROM m GROUP BY ALL),
 meta AS (
-  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE asin IS NOT NULL
+  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE "format" = 'Ebook' AND asin IS NOT NULL
   UNION
-  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE isbn IS NOT NULL
+  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE "format" = 'POD' AND isbn IS NOT NULL
 ), c AS (
   SELECT mc.channel, mc.units, mc.revenue, CASE WHEN mc.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,
          meta.series, meta.book_number
@@ -391,9 +391,9 @@ feed AS (
   SELECT channel, product, sale_month, marketplace, CAST(SUM(u) AS BIGINT) AS units, CAST(SUM(r) AS DECIMAL(18,6)) AS revenue
   FROM feed GROUP BY channel, product, sale_month, marketplace
 ), meta AS (
-  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE asin IS NOT NULL
+  SELECT DISTINCT 'asin' AS kind, asin AS product, title, series, book_number, genre, subgenre, author FROM se WHERE "format" = 'Ebook' AND asin IS NOT NULL
   UNION
-  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE isbn IS NOT NULL
+  SELECT DISTINCT 'isbn', isbn, title, series, book_number, genre, subgenre, author FROM se WHERE "format" = 'POD' AND isbn IS NOT NULL
 ), sales AS (
   SELECT m.channel, m.product, m.sale_month, m.marketplace,
          CASE WHEN m.marketplace = 'Amazon.co.uk' THEN 'GB' ELSE 'US' END AS territory,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire.config import DEFAULT, Settings
 from quire.functions.materialize import materialize
 from quire.operators import launch as L
+from quire.operators import launch_projection as P
 from quire.sources.catalog import Sources, read_sources
 from quire.sources.sinks import write_table
 
@@ -200,3 +201,9 @@ def run_launch_scorecards(spark: SparkSession, source_dir: str, target_path: str
     An empty cohort writes an empty table rather than failing.
     """
     write_table(_run(spark, source_dir, settings).scorecard, target_path)
+
+
+def launch_projection(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Projected first-year revenue of every book younger than a year."""
+    src = read_sources(spark, source_dir)
+    return P.launch_projection(L.launch_cohort(src.editions, settings), src.ebook_daily, src.kenp_daily, src.paperback_daily, settings)

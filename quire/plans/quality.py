@@ -9,6 +9,7 @@ from quire.config import DEFAULT, Settings
 from quire.functions.materialize import materialize
 from quire.operators import attribution as A
 from quire.operators import quality as Q
+from quire.operators import works
 from quire.plans.campaigns import ad_sales_fact
 from quire.sources.catalog import read_sources
 from quire.sources.sinks import cluster_for_write, replace_days, write_table
@@ -36,6 +37,11 @@ def ingest_editions(spark: SparkSession, source_dir: str, settings: Settings = D
     return Q.ingest_editions(read_sources(spark, source_dir).editions)
 
 
+def work_catalogue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every edition with the key of its work."""
+    return works.work_catalogue(read_sources(spark, source_dir).editions)
+
+
 def sales_feed_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily data-quality counts per royalty feed."""
     src = read_sources(spark, source_dir)
@@ -57,8 +63,8 @@ def late_sales_restatement(spark: SparkSession, source_dir: str, settings: Setti
 
 def run_ingest_ad_rows(spark: SparkSession, source_dir: str, clean_path: str, quarantine_path: str, settings: Settings = DEFAULT) -> None:
     """Writes loadable ad rows to a clean table (by ad day) and rejects to a quarantine table."""
-    rows = ingest_ad_rows(spark, source_dir, settings).withColumn("ad_day", F.to_date("date_start"))
-    write_table(rows.where(F.col("reason").isNull()).drop("reason"), clean_path, "ad_day")
+    rows = materialize(ingest_ad_rows(spark, source_dir, settings), "ingested_ads").withColumn("ad_day", F.to_date("date_start"))
+    write_table(cluster_for_write(rows.where(F.col("reason").isNull()).drop("reason"), "ad_day"), clean_path, "ad_day")
     write_table(rows.where(F.col("reason").isNotNull()), quarantine_path)
 
 
@@ -87,12 +93,17 @@ def run_ingest_editions(spark: SparkSession, source_dir: str, target_path: str,
 
 
 def run_late_restatement(spark: SparkSession, source_dir: str, table_path: str, settings: Settings = DEFAULT) -> list:
-    """Re-attributes every day listed by the restatement and replaces those days in the ad-sales table.
+    """Re-attributes every day whose sales changed late; returns those days."""
+    return restate_days(spark, source_dir, table_path, late_sales_restatement(spark, source_dir, settings), settings)
+
+
+def restate_days(spark: SparkSession, source_dir: str, table_path: str, changes: DataFrame, settings: Settings = DEFAULT) -> list:
+    """Re-attributes the days listed in ``changes`` and replaces them in the ad-sales table.
 
-    Returns the restated days. The day list is a handful of dates (one per
-    affected day), so it is collected to drive the per-day rebuild filter.
+    Returns the restated days. The list has one date per affected day at most, so it is
+    collected to drive the per-day rebuild filter.
     """
-    days = [r.sale_date for r in late_sales_restatement(spark, source_dir, settings).select("sale_date").collect()]
+    days = [r.sale_date for r in changes.select("sale_date").collect()]
     if not days:
         return []
     src = read_sources(spark, source_dir)

@@ -15,6 +15,8 @@ from quire.config import DEFAULT, Settings
 from quire.functions.materialize import materialize
 from quire.operators import dashboard as D
 from quire.operators import series as S
+from quire.operators import series_growth as G
+from quire.plans.attribution import backfill_ad_sales
 from quire.sources.catalog import Sources, read_sources
 
 
@@ -217,6 +219,18 @@ def series_dashboard_export(spark: SparkSession, source_dir: str, settings: Sett
     return series_docs.unionByName(summary_docs)
 
 
+def series_launch_halo(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue of a series' earlier books before and after each new one."""
+    src = read_sources(spark, source_dir)
+    return G.series_launch_halo(S.series_editions(src.editions), src.ebook_daily, src.kenp_daily, src.paperback_daily, settings)
+
+
+def readthrough_ad_return(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Ads for first books, judged by what new readers spend on the whole series."""
+    run = _run(spark, source_dir, settings)
+    return G.readthrough_ad_return(backfill_ad_sales(spark, source_dir, settings), run.editions, run.roi, settings)
+
+
 def run_series_export(spark: SparkSession, source_dir: str, target_path: str, settings: Settings = DEFAULT) -> None:
     """Writes the dashboard JSON: one line per document, partitioned by scope."""
     run = _run(spark, source_dir, settings)

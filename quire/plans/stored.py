@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, Settings
-from quire.functions.materialize import working_path
+from quire.functions.materialize import materialize, working_path
+from quire.operators import weekly
 from quire.plans import attribution, campaigns, launch, quality, reporting
 from quire.sources.schemas import AD_SALES
+from quire.sources.sinks import write_table
 
 
 def _read_as(table: DataFrame, like: DataFrame) -> DataFrame:
@@ -38,8 +40,9 @@ def backfill_ad_sales(spark: SparkSession, source_dir: str, settings: Settings =
 
 def late_sales_restatement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Attributes every changed day again and returns the list of changes."""
-    quality.run_late_restatement(spark, source_dir, working_path(spark, "restated"), settings)
-    return quality.late_sales_restatement(spark, source_dir, settings)
+    changes = materialize(quality.late_sales_restatement(spark, source_dir, settings), "late-sales")
+    quality.restate_days(spark, source_dir, working_path(spark, "restated"), changes, settings)
+    return changes
 
 
 def _clean_and_rejected(spark: SparkSession, clean: str, rejected: str, like: DataFrame) -> DataFrame:
@@ -79,8 +82,9 @@ def campaign_scorecard(spark: SparkSession, source_dir: str, settings: Settings
 
 def weekly_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     path = working_path(spark, "weekly-reports")
-    campaigns.run_weekly_reports(campaigns.week_fact(spark, source_dir, settings), path, settings)
-    return _read_as(spark.read.parquet(path), campaigns.weekly_report(spark, source_dir, settings))
+    report = weekly.weekly_report(campaigns.week_fact(spark, source_dir, settings), settings.as_of, settings=settings)
+    write_table(report, path, "territory")
+    return _read_as(spark.read.schema(report.schema).parquet(path), report)
 
 
 def launch_scorecard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:

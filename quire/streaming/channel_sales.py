@@ -6,9 +6,9 @@ watermark: late rows of any age update their own day, so the state holds one
 row per key, the size of the result table itself (use the RocksDB state store
 provider at scale). In update mode each batch emits the new running totals of
 the keys it changed; ``foreachBatch`` upserts them into a sink partitioned by
-sale_date: the touched days are merged (old rows of unchanged keys kept,
-changed keys replaced) through a staging copy and the day partitions are
-replaced. A replayed batch carries the same totals, so replays change nothing.
+sale_date: only the touched days are read, merged (old rows of unchanged keys kept,
+changed keys replaced) through a copy in the shared checkpoint folder, and replaced.
+A replayed batch carries the same totals, so replays change nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
 from quire.functions.exprs import money, territory_of
+from quire.functions.materialize import working_path
 from quire.sources.schemas import EBOOK_DAILY, KENP_DAILY, PAPERBACK_DAILY
 from quire.sources.sinks import replace_days
 
@@ -73,17 +74,23 @@ def _read_sink(spark: SparkSession, sink_path: str) -> DataFrame | None:
         return None
 
 
-def upsert_days(spark: SparkSession, changed: DataFrame, sink_path: str, staging_path: str) -> None:
+def _stored(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = working_path(spark, "channel-sales")
+    rows.write.parquet(path)
+    return spark.read.schema(SINK_SCHEMA).parquet(path)
+
+
+def upsert_days(spark: SparkSession, changed: DataFrame, sink_path: str) -> None:
     """Replaces the changed keys' totals in the sink, keeping other keys of the touched days."""
-    changed = changed.select(*[f.name for f in SINK_SCHEMA.fields])
+    # The batch is used several times, and its state must be updated only once.
+    changed = merged = _stored(spark, changed.select(*SINK_SCHEMA.names))
     current = _read_sink(spark, sink_path)
-    merged = changed
     if current is not None:
-        days = changed.select("sale_date").distinct()
-        kept = current.join(days, "sale_date", "left_semi").join(changed.select(*KEYS), KEYS, "left_anti")
-        merged = kept.unionByName(changed)
-    merged.write.mode("overwrite").parquet(staging_path)
-    replace_days(spark.read.schema(SINK_SCHEMA).parquet(staging_path), sink_path, "sale_date")
+        # At most one for each calendar day; as literals, they keep the folders of other days unread.
+        days = [row.sale_date for row in changed.select("sale_date").distinct().collect()]
+        kept = current.where(F.col("sale_date").isin(days)).join(changed.select(*KEYS), KEYS, "left_anti")
+        merged = _stored(spark, kept.unionByName(changed))
+    replace_days(merged, sink_path, "sale_date")
 
 
 def streaming_channel_sales(
@@ -101,7 +108,7 @@ def streaming_channel_sales(
         feeds = feeds.unionByName(s)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(spark, batch, sink_path, f"{sink_path.rstrip('/')}_staging/batch={batch_id}")
+        upsert_days(spark, batch, sink_path)
 
     return (
         running_totals(feeds)

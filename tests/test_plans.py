@@ -16,7 +16,8 @@ QUERIES = [
     launch.percentile_bands, launch.launch_backfill_scorecards, series.channel_series_roi, series.overall_series_roi,
     series.portfolio_summary, series.channel_summary, series.series_leaderboard, series.overall_leaderboard, series.series_detail,
     series.revenue_trend, series.genre_facets, series.series_dashboard_export, reporting.delivery_manifest,
-    reporting.format_report,
+    reporting.format_report, campaigns.campaign_scorecard_backfill, campaigns.ad_run_lift, campaigns.audience_profit,
+    series.series_launch_halo, series.readthrough_ad_return, launch.launch_projection, quality.work_catalogue,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]

@@ -3,13 +3,18 @@
 import pytest
 
 from quire.operators import attribution as attribution_ops
+from quire.operators import audiences as audience_ops
 from quire.operators import campaigns as campaign_ops
 from quire.operators import dashboard as dashboard_ops
 from quire.operators import launch as launch_ops
+from quire.operators import launch_projection as projection_ops
 from quire.operators import quality as quality_ops
 from quire.operators import reporting as reporting_ops
+from quire.operators import runs as run_ops
 from quire.operators import series as series_ops
+from quire.operators import series_growth as growth_ops
 from quire.operators import weekly as weekly_ops
+from quire.operators import works as work_ops
 from quire.plans import attribution, campaigns, launch, quality, reporting, series
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -76,6 +81,13 @@ CASES = {
     "genre_facets": (series.genre_facets, dashboard_ops.GENRE_FACETS_SQL),
     "series_detail": (series.series_detail, dashboard_ops.SERIES_DETAIL_SQL),
     "revenue_trend": (series.revenue_trend, dashboard_ops.REVENUE_TREND_SQL),
+    "campaign_scorecard_backfill": (campaigns.campaign_scorecard_backfill, run_ops.CAMPAIGN_HISTORY_SQL),
+    "ad_run_lift": (campaigns.ad_run_lift, run_ops.AD_RUN_LIFT_SQL),
+    "audience_profit": (campaigns.audience_profit, audience_ops.AUDIENCE_PROFIT_SQL),
+    "series_launch_halo": (series.series_launch_halo, growth_ops.SERIES_LAUNCH_HALO_SQL),
+    "readthrough_ad_return": (series.readthrough_ad_return, growth_ops.READTHROUGH_AD_RETURN_SQL),
+    "launch_projection": (launch.launch_projection, projection_ops.LAUNCH_PROJECTION_SQL),
+    "work_catalogue": (quality.work_catalogue, work_ops.WORK_CATALOGUE_SQL),
     "report_routes": (reporting.report_routes, reporting_ops.REPORT_ROUTES_SQL),
 }
 
