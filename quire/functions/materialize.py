@@ -12,11 +12,32 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Spark setting by which a query's shuffle files go when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def removing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that end within this block leave no shuffle files behind.
+
+    For queries whose result is stored elsewhere; otherwise the files stay until the
+    session collects its garbage, and a job of many steps fills the executors' disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's shared checkpoint folder, or None when none is configured."""
     sc = spark.sparkContext
@@ -55,5 +76,6 @@ def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     path = scratch_path(spark, name)
     if path is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.write.mode("errorifexists").parquet(path)
+    with removing_shuffles(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
