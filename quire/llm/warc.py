@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.materialize import materialize, working_path
+from quire.functions.materialize import materialize, removing_shuffles, working_path
 from quire.llm.tables import read_corpus
 
 ARCHIVE_BYTES = 16 << 20
@@ -152,25 +152,33 @@ def parse_record(record: bytes) -> dict:
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, digest, refers_to) of pages whose payload a page with a smaller id has."""
+    """(page_id, repeats) of pages whose payload a page with a smaller id has.
+
+    ``repeats`` maps the digest of such a payload to that page; a page_id may come with
+    several payloads, of which only some were stored before.
+    """
     payload = F.coalesce(F.col("html"), F.lit(""))
     digests = materialize(pages.where(F.octet_length(payload) >= MIN_REVISIT_BYTES).select("page_id", F.sha2(payload, 256).alias("digest")), "digests")
     # One row for each payload leaves the map side, however often it repeats.
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    revisits = digests.join(first, "digest").where("page_id > refers_to").select("page_id", F.struct("digest", "refers_to").alias("_repeat"))
+    return revisits.groupBy("page_id").agg(F.map_from_entries(F.collect_set("_repeat")).alias("repeats"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Writes ``pages`` (page_id, url, html) as archives into the shared ``folder``."""
+    spark = pages.sparkSession
+    # Without rows there are no tasks, but readers still expect the folder.
+    spark.range(0).write.mode("append").parquet(folder)
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
-    revisits = find_revisits(pages).withColumnsRenamed({"page_id": "_revisit", "digest": "_digest"})
-    # A page_id may come with several payloads, of which only some were stored before.
-    rows = pages.join(revisits, (F.col("page_id") == F.col("_revisit")) & (F.sha2(payload, 256) == F.col("_digest")), "left").select(
-        "page_id", "url", F.when(F.col("refers_to").isNull(), payload).alias("payload"), F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("digest"), "refers_to"
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    # The payloads move once: the join finds them where the archives are written.
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "page_id").join(find_revisits(pages), "page_id", "left")
+    rows = rows.select(
+        "page_id", "url", "payload", F.octet_length("payload").cast("long").alias("size"), "digest", F.try_element_at("repeats", F.col("digest")).alias("refers_to")
     )
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of partitions and a fixed order: a repeated task meets the same rows.
-    rows = rows.repartition(parts, "page_id").sortWithinPartitions("page_id", "digest", "url")
+    # In a fixed order a repeated task meets the same rows.
+    rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).sortWithinPartitions("page_id", "digest", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
@@ -201,7 +209,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
             number += 1
         yield pa.RecordBatch.from_pydict({"archives": pa.array([number], pa.int64())})
 
-    rows.mapInArrow(write, "archives long").agg(F.sum("archives")).collect()
+    with removing_shuffles(spark):
+        rows.mapInArrow(write, "archives long").agg(F.sum("archives")).collect()
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,11 @@ def test_each_payload_of_a_repeated_page_is_stored(spark, scratch):
     assert sorted(found, key=str) == sorted([(1, None, first), (2, 1, None), (2, None, second)], key=str)
 
 
+def test_no_pages_give_no_records(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/web")
+    assert warc.read_archives(spark, f"{scratch}/web").count() == 0
+
+
 def test_damaged_archives_are_refused():
     record = warc.format_record(1, "u", b"body", 4, "0" * 64, None)
     with pytest.raises(ValueError):
