@@ -240,11 +240,13 @@ def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
 
     Other texts under the same id, or without one, stay.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
     leaks = find_leaks(keyed, items, min_score, min_overlap, ("doc_id", "_text_hash"))
     leaks = leaks.select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    return keyed.join(leaks, same, "left_anti").drop("_text_hash")
+    # Whole rows in a column of their own keep clear of any other name.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash"))
+    return rows.join(leaks, same, "left_anti").select("row.*")
 
 
 def leaked_documents(spark: SparkSession, location: str) -> DataFrame:

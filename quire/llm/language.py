@@ -16,8 +16,6 @@ by one.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +26,10 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 TEXTS_PER_LANGUAGE = 1_000
-#: The most frequent languages are learned, up to this number.
-MAX_LANGUAGES = 500
+#: More than there are; a bound on what wrong labels can add.
+MAX_LANGUAGES = 10_000
 WINDOWS_PER_TEXT = 3
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Windows of one pass through the network.
 WINDOWS_PER_PASS = 64
 
@@ -104,7 +101,7 @@ class ByteConvolutions:
 
     def predict(self, texts: list) -> list[tuple]:
         """(language, probability) of each text."""
-        known = [i for i, t in enumerate(texts) if self.languages and t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and t and any(map(str.isalpha, t))]
         out: list[tuple] = [(UNDETERMINED, 0.0)] * len(texts)
         if known:
             windows = [text_windows(texts[i]) for i in known]

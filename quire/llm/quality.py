@@ -135,7 +135,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_positives: int = M
         .unionByName(_bounded_ids(docs.where(~in_held_out_fold() & F.col("doc_id").isNotNull()), max_unlabelled).withColumn("trusted", F.lit(False)))
     )
     # The sample has at most max_positives + max_unlabelled ids.
-    rows = docs.join(F.broadcast(sample), "doc_id").select("text", "trusted")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "trusted")
     drawn = map_texts(rows, lambda texts: ((text_features(t).tobytes(),) for t in texts), "features binary", keep=("trusted",)).toPandas()
     features = np.frombuffer(b"".join(drawn["features"]), np.float32).reshape(-1, N_FEATURES)
     trusted = drawn["trusted"].to_numpy(bool)
@@ -161,7 +161,9 @@ def keep_good(docs: DataFrame, model: PositiveUnlabelledNet, min_score: float =
     def good(texts: list) -> list[tuple]:
         return [(bool(s >= min_score),) for s in model.score(np.stack([text_features(t) for t in texts]))]
 
-    return map_texts(docs, good, "_good boolean", keep=tuple(docs.columns)).where("_good").drop("_good")
+    # Whole rows in a column of their own keep clear of any other name.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return map_texts(rows, good, "good boolean", keep=("row",)).where("good").select("row.*")
 
 
 def classify_documents(spark: SparkSession, location: str) -> DataFrame:

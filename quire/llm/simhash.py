@@ -89,13 +89,15 @@ def keep_one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_dista
     A document is an id and a text, so different texts under one id or without an id
     are different documents. Of rows that repeat both, one stays.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
     # Documents without an id come last.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash")
     member = _grouped(_fingerprints(keyed, size, "doc_id", "_text_hash"), F.min(place), max_distance)
     stays = member.groupBy("component").agg(F.min("first").alias("_first")).select(F.col("_first.doc_id").alias("_id"), F.col("_first._text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    return keyed.dropDuplicates(["doc_id", "_text_hash"]).join(stays, same, "left_semi").drop("_text_hash")
+    # Whole rows in a column of their own keep clear of any other name.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+    return rows.dropDuplicates(["id", "hash"]).join(stays, same, "left_semi").select("row.*")
 
 
 def group_documents(spark: SparkSession, location: str) -> DataFrame:

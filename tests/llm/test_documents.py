@@ -140,6 +140,25 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert len(out) >= 0.97 * pairs
 
 
+def test_columns_of_any_name_pass_through_every_stage(spark):
+    names = ["_good", "good", "trusted", "_text", "_id", "_hash", "_text_hash", "_kept", "_gone", "n_lines_removed", "row", "id", "text_hash"]
+    rows = [(None, prose(1)), (1, prose(1)), (1, prose(2)), (2, None), (2, None), (3, prose(3, 12) + "\n" + prose(4))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").select("*", *(F.lit(n).alias(n) for n in names))
+    items = spark.createDataFrame([(1, prose(3, 12))], "item_id long, text string")
+    model = quality.fit_quality_model(table, spark.createDataFrame([], "doc_id long, quality int"))
+    stages = [(lambda t: quality.keep_good(t, model, 0.5), 6), (line_dedup.drop_repeated_lines, 6), (simhash.keep_one_of_each_group, 4), (lambda t: decontamination.drop_leaks(t, items), 5)]
+    for stage, left in stages:
+        kept = stage(table)
+        assert kept.columns == table.columns and kept.count() == left
+        assert all(r[n] == n for r in kept.collect() for n in names)
+        assert stage(table.limit(0)).count() == 0
+
+
+def test_texts_without_letters_have_no_language():
+    model = language.ByteConvolutions(["de", "en"])
+    assert [name for name, _ in model.predict(["½ ² ①", "", None, "12 _", "a"])][:4] == ["und"] * 4 and model.predict(["1 é"])[0][0] != "und"
+
+
 def test_host_rules_count_as_a_plain_reading_does(docs):
     rows = {r.doc_id: r for r in host_rules.apply_host_rules(docs).collect()}
     for row in docs.collect():
