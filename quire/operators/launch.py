@@ -1,9 +1,9 @@
 """Launch comparison: how a book's first 30 days, 90 days or 12 months rank.
 
 Every book and every milestone is scored in one plan; reports then pick the
-books that are due. The daily feeds are aggregated to product x day x
-territory before the interval join with the cohort, so the join key (the
-product) never carries more than a few rows per day, however hot the title.
+books that are due. The daily feeds are joined with each book's first days by
+product before they are summed, since most days lie outside every window;
+adaptive execution splits the join of a hot title.
 
 Metrics are carried as exact sums (``_units_x``, ``_revenue_x``, ``_kenp_x``)
 so leave-one-out peer means, ``(group sum - own) / (n - 1)``, are exact before
