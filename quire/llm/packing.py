@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import string
 import zlib
 from collections import defaultdict
 
@@ -33,6 +34,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Chunks of text whose ids a worker remembers.
 REMEMBERED_CHUNKS = 600_000
+#: Marks that may follow a word; an apostrophe can belong to it.
+MARKS = string.punctuation.replace("'", "")
 ROWS_PER_LANE = 1_000_000
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
@@ -59,11 +62,12 @@ class ChunkTokenizer:
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {"": b""}
         new = set().union(*chunks) - self.known.keys()
-        # A word and a single mark after it never share a token.
-        marked = {c for c in new if c[-1] in ".,;:!?" and c[:-1].isalpha() and c.isascii()}
-        self._learn((new - marked) | ({part for c in marked for part in (c[:-1], c[-1])} - self.known.keys()))
-        for chunk in marked:
-            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
+        # A word and the marks after it never share a token, unless the word ends in a mark in lower case.
+        marked = {c: word for c in new if not c.isalpha() and (word := c.rstrip(MARKS)).lower().isalpha()}
+        parts = {part for c, word in marked.items() for part in (word, c[len(word) :])}
+        self._learn((new - marked.keys() | parts) - self.known.keys())
+        for chunk, word in marked.items():
+            self.known[chunk] = self.known[word] + self.known[chunk[len(word) :]]
         return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
 
     @staticmethod
@@ -75,14 +79,16 @@ class ChunkTokenizer:
 
     def _learn(self, new: set[str]) -> None:
         """Words are encoded many at a time: each ends with the only token that ends a word."""
-        words = [c for c in new if c.isascii() and c.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        words = [c for c in new if c.lower().isalpha()]
+        joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if len(ids) else []
+        # A letter that the tokenizer takes apart ends more than one word; then all are encoded alone.
         if len(ends) == len(words):
             self.known.update(zip(words, (ids[a:b].tobytes() for a, b in zip([0, *ends], ends))))
             new = new - self.known.keys()
         rest = list(new)
-        for chunk, encoding in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+        for chunk, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
 
 

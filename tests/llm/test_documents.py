@@ -84,6 +84,17 @@ def test_packing_is_gapless_and_keeps_every_token(docs):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 512
 
 
+def test_ids_of_odd_chunks_equal_plain_tokenising():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = packing.ChunkTokenizer(file.read())
+    rng = random.Random(4)
+    texts = ["ßİ> İstanbul", "it's x's... don't.'", "ΑΣ Σ", "a--b c--", "<|endoftext|> hi<|x", "e\u0338 9a. a`", None, ""]
+    texts += ["".join(rng.choice("abZéßİ'.,$ <|>\u0301½९") for _ in range(rng.randint(1, 12))) for _ in range(2000)]
+    for group in ([texts[0]], texts):
+        want = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in group]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(group)] == want
+
+
 def test_best_fit_places_every_rank_once():
     rng = random.Random(3)
     counts = {length: rng.randint(1, 50) for length in rng.sample(range(1, 101), 60)}
