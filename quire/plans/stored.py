@@ -14,7 +14,7 @@ from quire.functions.materialize import materialize, working_path
 from quire.operators import weekly
 from quire.plans import attribution, campaigns, launch, quality, reporting
 from quire.sources.schemas import AD_SALES
-from quire.sources.sinks import write_table
+from quire.sources.sinks import read_table, write_table
 
 
 def _read_as(table: DataFrame, like: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def late_sales_restatement(spark: SparkSession, source_dir: str, settings: Setti
 
 
 def _clean_and_rejected(spark: SparkSession, clean: str, rejected: str, like: DataFrame) -> DataFrame:
-    good = spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
+    good = read_table(spark, clean).withColumn("reason", F.lit(None).cast("string"))
     return _read_as(good, like).unionByName(_read_as(spark.read.parquet(rejected), like))
 
 
@@ -65,7 +65,7 @@ def ingest_daily_sales(spark: SparkSession, source_dir: str, settings: Settings
 def ingest_monthly_royalties(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     path = working_path(spark, "monthly")
     quality.run_ingest_monthly_royalties(spark, source_dir, path, settings)
-    return _read_as(spark.read.parquet(path), quality.ingest_monthly_royalties(spark, source_dir, settings))
+    return _read_as(read_table(spark, path), quality.ingest_monthly_royalties(spark, source_dir, settings))
 
 
 def ingest_editions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:

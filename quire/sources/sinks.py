@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark setting for the most tasks that list a table's folders.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def replace_days(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
     """Overwrites the partitions of ``path`` that occur in ``df``.
@@ -46,4 +49,14 @@ def write_table(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parq
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+    """Reads a stored table.
+
+    A table by day has thousands of folders. Each core lists many of them in one task;
+    by default every folder is a task of its own, which takes longer than the reading.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.format(fmt).load(path)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
