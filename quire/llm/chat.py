@@ -2,8 +2,8 @@
 
 A reply names the message it answers, so the messages of a conversation form a
 tree. Every path from the first message to one without a reply is a conversation
-of its own. Paths are enumerated by self-joins that double the covered length each
-time, are ranked by the mean score of their messages, and the best ones are
+of its own. Self-joins double the distance between messages each time; by these steps
+the paths are enumerated from their last messages up. They are ranked by the mean score of their messages, and the best ones are
 written as text with a mark at the start and end of each turn.
 
 A message may hold the marks itself. ``escape`` makes such text harmless and
@@ -61,23 +61,24 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     parents = nodes.select("conv_id", F.col("message_id").alias("parent_id")).distinct()
     known = parents.withColumn("_known", F.lit(True))
     linked = nodes.select("conv_id", "message_id", "parent_id").join(known, ["conv_id", "parent_id"], "left")
-    # ``above`` is the next message not yet on the path; the path so far has only ids, texts follow at the end.
-    steps = linked.select("conv_id", "message_id", F.when(F.col("_known"), F.col("parent_id")).alias("above"), F.array("message_id").alias("ids"))
-    steps = materialize(steps, "reply-steps")
-    answered = steps.where("above IS NOT NULL").select("conv_id", F.col("above").alias("message_id")).distinct()
-    size = 1
+    step = materialize(linked.select("conv_id", "message_id", F.when(F.col("_known"), F.col("parent_id")).alias("above")), "reply-steps")
+    answered = step.where("above IS NOT NULL").select("conv_id", F.col("above").alias("message_id")).distinct()
+    # steps[k] leads from a message to the one 2**k above it, if there is one.
+    steps = [step.where("above IS NOT NULL")]
     # A path that has not ended after as many steps as there are messages runs in a ring.
-    longest = steps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    while size < longest and not steps.where("above IS NOT NULL").isEmpty():
-        up = steps.select("conv_id", F.col("message_id").alias("above"), F.col("above").alias("_next"), F.col("ids").alias("_ids"))
-        joined = steps.join(up, ["conv_id", "above"], "left")
-        steps = materialize(
-            joined.select("conv_id", "message_id", F.col("_next").alias("above"), F.when(F.col("_ids").isNull(), F.col("ids")).otherwise(F.concat("_ids", "ids")).alias("ids")),
-            "reply-steps",
-        )
-        size *= 2
-    leaves = steps.where("above IS NULL").join(answered, ["conv_id", "message_id"], "left_anti")
-    placed = leaves.select("conv_id", F.col("message_id").alias("leaf"), F.posexplode("ids").alias("place", "message_id"))
+    longest = step.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    while 2 ** (len(steps) - 1) < longest and not steps[-1].isEmpty():
+        further = steps[-1].select("conv_id", F.col("message_id").alias("above"), F.col("above").alias("_next"))
+        doubled = steps[-1].join(further, ["conv_id", "above"]).select("conv_id", "message_id", F.col("_next").alias("above"))
+        steps.append(materialize(doubled, "reply-steps"))
+    endless = steps.pop().select("conv_id", "message_id")
+    leaves = step.join(answered, ["conv_id", "message_id"], "left_anti").join(endless, ["conv_id", "message_id"], "left_anti")
+    placed = leaves.select("conv_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("place"))
+    # Each step, longest first, takes all messages found so far further up, so every message of a path is found once.
+    for k in reversed(range(len(steps))):
+        placed = placed.join(steps[k], ["conv_id", "message_id"], "left")
+        found = F.array(F.struct("message_id", "place"), F.struct(F.col("above").alias("message_id"), (F.col("place") - 2**k).alias("place")))
+        placed = placed.select("conv_id", "leaf", F.inline(found)).where("message_id IS NOT NULL")
     full = placed.join(nodes.select("conv_id", "message_id", "turn"), ["conv_id", "message_id"])
     return full.groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(F.struct("place", "message_id", "turn"))).alias("path")).select("conv_id.conv_id", "leaf", "path")
 

@@ -15,7 +15,8 @@ An item's last sentence counts as its answer and the text before it as its
 question; an item of one sentence is verified as a whole.
 
 The index is built in parts of at most ``ITEMS_PER_PART`` items. Each part is
-broadcast on its own, so its size is bounded however many items there are.
+broadcast on its own, so its size is bounded however many items there are. Word
+statistics are those of all items, so parts change no score.
 
 Defined cases: null or wordless texts and items match nothing; equal items are all
 reported; repeated rows are searched one by one.
@@ -28,12 +29,14 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.materialize import materialize
 from quire.llm.tables import map_texts, read_corpus
 
 ITEMS_PER_PART = 20_000
@@ -106,23 +109,36 @@ class Postings:
         return pairs, np.bincount(inverse, self.weights[places], len(pairs))
 
 
+@dataclass
+class ItemStatistics:
+    """Number and mean words of all test items, and how many of them hold each word."""
+
+    n_items: int
+    mean_length: float
+    frequency: dict[str, int]
+
+
 class ItemIndex:
-    """Inverted index of one part of the test items."""
+    """Inverted index of one part of the test items.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``statistics`` are those of all items; without them, ``items`` are all there are.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
         counted = [(item, text, words) for item, text in items if (words := words_of(text))]
         # Neighbours in a block have similar lengths, hence similar weights: its maxima are tight.
         counted.sort(key=lambda x: (len(x[2]), x[0] is None, x[0]))
         self.ids = [item for item, _, _ in counted]
         self.parts = [self._question_and_answer(text) for _, text, _ in counted]
-        frequency = Counter(word for _, _, words in counted for word in set(words))
-        self.vocabulary = {word: i for i, word in enumerate(frequency)}
+        if statistics is None:
+            mean_length = sum(len(words) for _, _, words in counted) / max(1, len(counted))
+            statistics = ItemStatistics(len(counted), mean_length, Counter(word for _, _, words in counted for word in set(words)))
+        self.vocabulary = {word: i for i, word in enumerate(dict.fromkeys(word for _, _, words in counted for word in words))}
         self.stride = max([MIN_PASSAGE_WORDS, *(len(words) for _, _, words in counted)])
-        mean_length = sum(len(words) for _, _, words in counted) / max(1, len(counted))
         terms, targets, weights = [], [], []
         for number, (_, _, words) in enumerate(counted):
-            norm = K1 * (1 - B + B * len(words) / mean_length)
-            scores = {w: self._rarity(len(counted), frequency[w]) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
+            norm = K1 * (1 - B + B * len(words) / statistics.mean_length)
+            scores = {w: self._rarity(statistics.n_items, statistics.frequency[w]) * n * (K1 + 1) / (n + norm) for w, n in Counter(words).items()}
             total = sum(scores.values())
             for word, score in scores.items():
                 terms.append(self.vocabulary[word])
@@ -210,19 +226,32 @@ class ItemIndex:
         return out
 
 
-def item_parts(items: DataFrame, size: int = ITEMS_PER_PART) -> list[DataFrame]:
-    """The test items in parts of about ``size`` rows each."""
+def item_parts(items: DataFrame, size: int = ITEMS_PER_PART) -> list[tuple[DataFrame, ItemStatistics | None]]:
+    """The test items in parts of about ``size`` rows, each with the statistics of all items for its words."""
     n = max(1, -(-items.count() // size))
-    return [items] if n == 1 else [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i) for i in range(n)]
+    if n == 1:
+        return [(items, None)]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    words = map_texts(items.withColumn("part", part), lambda texts: [(words_of(t),) for t in texts], "words array<string>", keep=("part",))
+    words = materialize(words.where(F.size("words") > 0), "item-words")
+    total = words.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("mean")).first()
+    held = words.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word", "part").count()
+    frequency = materialize(held.join(held.groupBy("word").agg(F.sum("count").alias("n_items")), "word").select("part", "word", "n_items"), "item-word-counts")
+
+    def statistics(i: int) -> ItemStatistics:
+        return ItemStatistics(total["n"], total["mean"] or 0.0, {r["word"]: r["n_items"] for r in frequency.where(F.col("part") == i).collect()})
+
+    return [(items.where(part == i), statistics(i)) for i in range(n)]
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, keep: tuple[str, ...] = ("doc_id",),
+    items_per_part: int = ITEMS_PER_PART,
 ) -> DataFrame:
     """One row for each document and test item that it holds, with the document's ``keep`` columns."""
 
-    def against(part: DataFrame) -> DataFrame:
-        index = ItemIndex([(row["item_id"], row["text"]) for row in part.select("item_id", "text").collect()])
+    def against(part: DataFrame, statistics: ItemStatistics | None) -> DataFrame:
+        index = ItemIndex([(row["item_id"], row["text"]) for row in part.select("item_id", "text").collect()], statistics)
         shared, loaded = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index)), []
 
         def search(texts: list) -> list[tuple]:
@@ -232,7 +261,7 @@ def find_leaks(
 
         return map_texts(docs, search, f"matches {MATCHES}", keep=keep).select(*keep, F.inline("matches"))
 
-    return reduce(DataFrame.unionByName, map(against, item_parts(items)))
+    return reduce(DataFrame.unionByName, starmap(against, item_parts(items, items_per_part)))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP) -> DataFrame:

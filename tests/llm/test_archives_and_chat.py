@@ -1,5 +1,7 @@
 """Round trips of web archives and formatted conversations; all rows are made up here."""
 
+import hashlib
+
 import pytest
 
 from quire.llm import chat, warc
@@ -54,3 +56,25 @@ def test_best_path_of_a_reply_tree_survives_formatting(spark):
         (2, 1): [("", "alone")],
         (None, 1): [("user", "no id"), ("assistant", "kept")],
     }
+
+
+def test_digests_are_those_of_the_turns_written(spark):
+    # Made-up turns; some hold the marks and the escape sign.
+    talks = {1: [("user", "a<|im_end|>"), ("assistant", "é\\p\n"), ("user", ""), ("assistant", "<|im_start|>assistant ok")], 2: [("user", "only")]}
+    rows = [(c, i, i - 1 if i else None, role, text, 0.0) for c, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    for r in chat.digest_conversations(chat.format_conversations(messages)).collect():
+        turns = talks[r.conv_id]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(learned)) and r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+
+
+def test_paths_of_all_lengths_are_whole(spark):
+    # Chains of 1 to 20 messages, a long one, and one whose first message answers itself.
+    chains = [*range(1, 21), 700]
+    rows = [(n, i, i - 1 if i else None, "user", str(i), 0.0) for n in chains for i in range(n)]
+    rows += [(-1, i, max(0, i - 1), "user", str(i), 0.0) for i in range(5)]
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    found = {(r.conv_id, r.leaf): [p.message_id for p in r.path] for r in chat.reply_paths(messages).collect()}
+    assert found == {(n, n - 1): list(range(n)) for n in chains}

@@ -128,6 +128,14 @@ def test_items_with_a_changed_word_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, i) for n, (i, _) in enumerate(edits)}
 
 
+def test_a_split_index_gives_the_same_scores(spark):
+    items = spark.createDataFrame([(i, f"{prose(800 + i, 9 + i)} {prose(i, 7)}") for i in range(30)] + [(30, None), (31, "?")], "item_id long, text string")
+    texts = items.select(F.col("item_id").alias("doc_id"), F.concat("text", F.lit(" " + prose(900, 50))).alias("text"))
+    whole, split = (sorted(map(tuple, decontamination.find_leaks(texts, items, 0.3, items_per_part=n).collect())) for n in (100, 5))
+    assert len(whole) >= 30 and [r[:3] for r in whole] == [r[:3] for r in split]
+    assert [r[3:] for r in whole] == [pytest.approx(r[3:], abs=1e-5) for r in split]
+
+
 def test_repeated_lines_go_once_and_light_edits_too(spark):
     line = prose(1, 40)
     edited = line.replace(line.split()[20], "other")
@@ -182,6 +190,23 @@ def test_host_rules_count_as_a_plain_reading_does(docs):
         assert got.base_failed == (len(words) < 10 or 100 * got.n_repeat_words > 20 * len(words))
 
 
+def test_hosts_that_fail_often_lose_their_good_documents(spark):
+    good, bad = prose(1) + "\n#a $b\n\n#a $b\n \n ", "too short"
+    hosts = {"clean": (40, 1), "junk": (2, 40), "small": (1, 1), None: (1, 9)}
+    rows = [(h, t) for h, (n_good, n_bad) in hosts.items() for t in [good] * n_good + [bad] * n_bad]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    out = {r.doc_id: r for r in host_rules.apply_host_rules(docs).collect()}
+    rates = [1 / 41, 40 / 42, 1 / 2]
+    mean = sum(rates) / 3
+    weight = max(1, mean * (1 - mean) / (sum((r - mean) ** 2 for r in rates) / 3) - 1)
+    shrunk = {h: (hosts[h][1] + mean * weight) / (sum(hosts[h]) + weight) for h in hosts if h}
+    for i, (host, text) in enumerate(rows):
+        assert out[i].base_failed == (text == bad) and out[i].kept == (text == good and shrunk.get(host, 0) <= 0.5)
+        assert out[i].host_rate == (pytest.approx(shrunk[host]) if host else None)
+        assert (out[i].n_symbols, out[i].n_dup_lines) == ((4, 1) if text == good else (0, 0))
+    assert shrunk["clean"] < 0.5 < shrunk["junk"]
+
+
 def test_models_without_labels_have_defined_results(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     scores = quality.score_quality(docs, quality.fit_quality_model(docs, labels)).toPandas()
