@@ -159,6 +159,39 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert len(out) >= 0.97 * pairs
 
 
+def test_similar_lines_of_a_large_block_are_linked_to_each_other(spark):
+    # All lines share their blocks, and only the two of a pair are similar.
+    rows = []
+    for k in range(15):
+        words = prose(5000 + k, 25)[:-1].split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:12], "q", *words[13:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = docs.selectExpr("doc_id AS id", "struct(doc_id, xxhash64(text) AS _text, 0 AS _pos) AS _first", "array(1L, 2L) AS _blocks", "length(text) AS _chars")
+    groups = line_dedup.similar_line_groups(docs, items, 0.8).collect()
+    assert sorted((r.id, r.group) for r in groups) == [(i, i - i % 2) for i in range(30)]
+
+
+def test_a_block_meets_in_all_its_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MEETING_LINES", 7)
+    members = spark.range(40).selectExpr("1L AS key", "id", "40L AS n", "0L AS _first")
+    groups = spark.createDataFrame([(3, 3), (4, 3)], "node long, component long")
+    away = spark.range(40).selectExpr("id AS a", "0L AS b", "IF(id = 9, array(100, 20, 90, 18), array(100, 20, 5, 1)) AS _away")
+    met = [tuple(r) for r in line_dedup._unlinked_pairs(members, groups, away, 0.8).collect()]
+    assert sorted(met) == [(a, b) for a in range(40) for b in range(a) if 9 not in (a, b) and (a, b) != (4, 3)]
+
+
+def test_edits_are_counted_as_in_a_full_table():
+    rng = random.Random(6)
+    for _ in range(500):
+        a, b = ("".join(rng.choice("abc") for _ in range(rng.randint(0, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        assert line_dedup.edit_distance(a, b) == row[-1]
+
+
 def test_columns_of_any_name_pass_through_every_stage(spark):
     names = ["_good", "good", "trusted", "_text", "_id", "_hash", "_text_hash", "_kept", "_gone", "n_lines_removed", "row", "id", "text_hash"]
     rows = [(None, prose(1)), (1, prose(1)), (1, prose(2)), (2, None), (2, None), (3, prose(3, 12) + "\n" + prose(4))]
