@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.config import DEFAULT, EBOOK, KENP, PAPERBACK, Settings
 from quire.functions.exprs import money
-from quire.operators.attribution import BACKFILL_AD_SALES_SQL, FEEDS_CTE, advertised_rows
+from quire.operators.attribution import BACKFILL_AD_SALES_SQL, FEEDS_CTE, channel_rows
 from quire.operators.series import CHANNEL_OF_FEED, SERIES_EDITIONS_SQL, SERIES_PREFIX
 
 HALO_DAYS = 30
@@ -38,9 +38,14 @@ def series_launch_halo(series_eds: DataFrame, ebook: DataFrame, kenp: DataFrame,
     asins = series_eds.where("format = 'Ebook'").select("series", "book_number", F.lit("asin").alias("_kind"), F.col("asin").alias("product"))
     isbns = series_eds.where("format = 'POD'").select("series", "book_number", F.lit("isbn").alias("_kind"), F.col("isbn").alias("product"))
     products = asins.unionByName(isbns).where("product IS NOT NULL").groupBy("series", "_kind", "product").agg(F.min("book_number").alias("_from"))
-    named = products.select(F.when(F.col("_kind") == "asin", F.col("product")).alias("asin"), F.when(F.col("_kind") == "isbn", F.col("product")).alias("paperback_isbn"))
-    sold = advertised_rows(ebook, kenp, paperback, named, settings=settings).join(products, ["_kind", "product"])
-    sold = sold.groupBy("series", "_from", F.col("sale_date").alias("day"), "territory").agg(F.sum("royalty").alias("royalty"))
+    # Sales on other days than those around a publication in the series go before they are grouped.
+    launches = new.groupBy("series").agg(F.collect_set("pub_date").alias("_launches"))
+    products = products.join(launches, "series")
+
+    rows = channel_rows(ebook, kenp, paperback, settings).withColumn("_kind", F.when(F.col("channel") == PAPERBACK, F.lit("isbn")).otherwise(F.lit("asin")))
+    sums = rows.groupBy("_kind", "product", F.col("sale_date").alias("day"), "territory").agg(F.sum("royalty").alias("royalty"))
+    near = F.exists("_launches", lambda d: F.col("day").between(F.date_sub(d, HALO_DAYS), F.date_add(d, HALO_DAYS - 1)))
+    sold = sums.join(products, ["_kind", "product"]).where(near).groupBy("series", "_from", "day", "territory").agg(F.sum("royalty").alias("royalty"))
 
     days = new.select("series", "book_number", "pub_date", F.explode(F.sequence(F.date_sub("pub_date", HALO_DAYS), F.date_add("pub_date", HALO_DAYS - 1))).alias("day"))
     met = days.join(sold, ["series", "day"]).where(F.col("_from") < F.col("book_number"))

@@ -16,6 +16,7 @@ from quire.operators import audiences, campaigns, dashboard, reporting, runs, se
 from quire.operators.launch import launch_cohort
 from quire.operators.launch_projection import launch_projection
 from quire.plans import campaigns as campaign_plans
+from quire.plans import series as series_plans
 from quire.sources import schemas
 
 D = dt.date
@@ -112,6 +113,15 @@ def test_halo_counts_a_shared_product_once(spark):
     assert (us.before_revenue, us.after_revenue, us.change_pct) == (0, 0, None)
 
 
+def test_halo_groups_only_sales_around_a_publication(spark, data_dir, capsys):
+    series_plans.series_launch_halo(spark, f"{data_dir}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    groupings = [line for line in plan.splitlines() if line.startswith("Keys") and "territory" in line]
+    # Nothing is grouped by channel, and other days are gone before the sums of each book.
+    assert groupings and not any("channel" in line for line in groupings)
+    assert "exists(_launches" in plan
+
+
 def test_ads_for_first_books_are_worth_what_readers_go_on_to_spend(spark):
     eds = series.series_editions(spark.createDataFrame([edition(1, "T", series_name="S", number="1"), edition(1, "T", series_name="S", number="1")], schemas.EDITIONS))
     ads = fact(spark, [{"date_start": D(2024, 1, 1), "spend": 50, "ebook_units": 100, "ebook_revenue": 200}, {"date_start": D(2024, 1, 2), "kenp": 10, "kenp_revenue": 3}])
