@@ -159,6 +159,12 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert len(out) >= 0.97 * pairs
 
 
+def test_workers_remember_a_bounded_number_of_words():
+    hashes = line_dedup._Hashes()
+    assert len({hashes[f"word {i}"] for i in range(400_000)}) == 400_000
+    assert len(hashes) <= 300_000
+
+
 def test_similar_lines_of_a_large_block_are_linked_to_each_other(spark):
     # All lines share their blocks, and only the two of a pair are similar.
     rows = []
