@@ -159,6 +159,22 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert len(out) >= 0.97 * pairs
 
 
+def test_lines_with_a_fifth_of_their_words_edited_share_a_block():
+    rng, pairs = random.Random(8), []
+    for n in (10, 12, 15, 20, 25, 40, 100):
+        for k in range(300):
+            words = prose(1000 * n + k, n)[:-1].split()
+            edited = list(words)
+            for _ in range(n // 5):
+                at = rng.randrange(len(edited))
+                edited[at : at + rng.choice((0, 1, 1, 1))] = rng.choice(([], [prose(rng.random(), 1)[:-1]], [prose(rng.random(), 1)[:-1]]))
+            if line_dedup.lightly_edited(" ".join(words), " ".join(edited)):
+                pairs += [" ".join(words), " ".join(edited)]
+    blocks = [set(b) for b in line_dedup._fingerprints(pairs)["_blocks"].to_pylist()]
+    found = [bool(a & b) for a, b in zip(blocks[::2], blocks[1::2])]
+    assert len(found) > 1500 and sum(found) >= 0.995 * len(found)
+
+
 def test_workers_remember_a_bounded_number_of_words():
     hashes = line_dedup._Hashes()
     assert len({hashes[f"word {i}"] for i in range(400_000)}) == 400_000
