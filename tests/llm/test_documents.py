@@ -193,6 +193,14 @@ def test_similar_lines_of_a_large_block_are_linked_to_each_other(spark):
     assert sorted((r.id, r.group) for r in groups) == [(i, i - i % 2) for i in range(30)]
 
 
+def test_blocks_of_all_lines_are_shuffled_once(spark):
+    items = spark.createDataFrame([(i, [7, 7, 100 + i, 200 + i // 2]) for i in range(5)], "id long, _blocks array<long>")
+    shared = line_dedup._shared_blocks(items)
+    rows = {(r.key, r.id): (r.n, r._first, set(r._some) <= set(range(5))) for r in shared.collect()}
+    assert rows == {(7, i): (5, 0, True) for i in range(5)} | {(200 + i // 2, i): (2, i - i % 2, True) for i in range(4)}
+    assert shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_a_block_meets_in_all_its_parts(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "MEETING_LINES", 7)
     members = spark.range(40).selectExpr("1L AS key", "id", "40L AS n", "0L AS _first")
